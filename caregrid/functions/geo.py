@@ -23,9 +23,12 @@ def in_bbox(lat, lon) -> Column:
 
 def great_circle_km(lat1, lon1, lat2, lon2) -> Column:
     """Spherical law of cosines, argument clamped to [-1, 1]; NULL if any input is NULL."""
-    a1, b1, a2, b2 = (F.radians(col_(x)) for x in (lat1, lon1, lat2, lon2))
+    cols = [col_(x) for x in (lat1, lon1, lat2, lon2)]
+    a1, b1, a2, b2 = (F.radians(c) for c in cols)
     cosine = F.sin(a1) * F.sin(a2) + F.cos(a1) * F.cos(a2) * F.cos(b2 - b1)
-    return F.lit(EARTH_RADIUS_KM) * F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cosine)))
+    known = cols[0].isNotNull() & cols[1].isNotNull() & cols[2].isNotNull() & cols[3].isNotNull()
+    # greatest/least skip NULLs, so the NULL case must be explicit.
+    return F.when(known, F.lit(EARTH_RADIUS_KM) * F.acos(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cosine))))
 
 
 def distance_label(km) -> Column:
