@@ -240,3 +240,47 @@ def evidence_items(rows: DataFrame) -> DataFrame:
 
     ordered = F.transform(F.array_sort(keyed, cmp), lambda x: x.getField("e"))
     return rows.withColumn("items", ordered.cast(ITEM_TYPE))
+
+
+def min_confidence_counts(req: DataFrame, lst: DataFrame, profile: DataFrame) -> DataFrame:
+    """Per request with min_confidence > 0: candidates before the top-k cut and how
+    many pass the mean per-signal confidence threshold (an empty map passes).
+
+    Searches with text or a radius have explicit candidate pairs.  Searches whose
+    candidates are *all* listings (empty text, no radius) are answered from a
+    histogram of listing confidences: with no text score the signal map depends
+    only on trust rank, source count, accreditation and completeness, whose
+    value sets are finite, so the histogram has at most a few thousand rows
+    whatever the listing count and is safe to broadcast.
+    """
+    from .search import candidate_pairs
+
+    want = req.filter(F.col("min_confidence") > 0)
+    explicit = want.filter((F.col("q") != "") | (F.col("o_lat").isNotNull() & F.col("r").isNotNull()))
+    pairs = candidate_pairs(explicit, lst).select("request_id", "unique_id", "text_score")
+    with_sig = pairs.join(profile, on="unique_id").withColumn("signals", signal_entries())
+    conf = map_mean("signals", None)
+    counted = (with_sig.join(explicit.select("request_id", "min_confidence"), on="request_id")
+               .groupBy("request_id").agg(
+                   F.count(F.lit(1)).alias("n_candidates"),
+                   F.count_if(conf.isNull() | (conf >= F.col("min_confidence"))).alias("n_pass")))
+    explicit_out = (explicit.select("request_id").join(counted, on="request_id", how="left")
+                    .select("request_id", F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"),
+                            F.coalesce("n_pass", F.lit(0)).alias("n_pass")))
+
+    everything = want.filter(~((F.col("q") != "") | (F.col("o_lat").isNotNull() & F.col("r").isNotNull())))
+    hist = (profile.withColumn("text_score", F.lit(0.0)).withColumn("signals", signal_entries())
+            .withColumn("conf", map_mean("signals", None))
+            .groupBy("conf").agg(F.count(F.lit(1)).alias("n")))
+    thresholds = everything.select("min_confidence").distinct()
+    # Theta join of the distinct thresholds with the bounded histogram.
+    per_thr = (thresholds.join(F.broadcast(hist), on=F.lit(True), how="inner")
+               .groupBy("min_confidence").agg(
+                   F.sum("n").alias("n_candidates"),
+                   F.sum(F.when(F.col("conf").isNull() | (F.col("conf") >= F.col("min_confidence")), F.col("n"))
+                         .otherwise(0)).alias("n_pass")))
+    all_out = everything.select("request_id", "min_confidence").join(per_thr, on="min_confidence", how="left").select(
+        "request_id", F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"),
+        F.coalesce("n_pass", F.lit(0)).alias("n_pass"))
+    return explicit_out.unionByName(all_out).select(
+        "request_id", F.col("n_candidates").cast("bigint"), F.col("n_pass").cast("bigint"))

@@ -12,14 +12,27 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning, directory, gold, trust
+from ..session import checkpoint_root
 from ..sources.tables import RawTables, embedding_text
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the session's shared checkpoint folder.
+
+    Used where one intermediate feeds several branches of a job: it is written
+    once instead of being recomputed per branch, and a lost executor costs a
+    re-read rather than a recomputation from the raw tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class Lakehouse:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, reuse: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.raw = RawTables(spark, data_dir)
+        self.reuse = reuse
 
     # silver
     @cached_property
@@ -57,7 +70,8 @@ class Lakehouse:
 
     @cached_property
     def gold(self) -> DataFrame:
-        return gold.facilities_gold(self.clean, self.lookup, self.embedding_text)
+        g = gold.facilities_gold(self.clean, self.lookup, self.embedding_text)
+        return materialize(g) if self.reuse else g
 
     @cached_property
     def capability_index(self) -> DataFrame:

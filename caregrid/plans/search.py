@@ -10,7 +10,14 @@ from .lakehouse import Lakehouse
 
 
 class SearchContext(Lakehouse):
-    """Lakehouse plus the prepared request table and the top-k shortlist."""
+    """Lakehouse plus the prepared request table and the top-k shortlist.
+
+    Search jobs read the gold table from several branches (text index, radius
+    join, listing profile), so it is materialised once per job.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, reuse: bool = True):
+        super().__init__(spark, data_dir, reuse=reuse)
 
     @property
     def requests(self) -> DataFrame:
@@ -44,3 +51,38 @@ def listing_extent_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.tile_counts(Lakehouse(spark, data_dir).gold)
+
+
+def trigram_similarity_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import fuzzy
+    ctx = SearchContext(spark, data_dir)
+    return fuzzy.trigram_similarity_join(ctx.raw.search_requests, ctx.gold)
+
+
+def specialty_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import fuzzy
+    ctx = SearchContext(spark, data_dir)
+    return fuzzy.specialty_overlap_counts(ctx.requests, ctx.gold)
+
+
+def fuzzy_specialty_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import fuzzy
+    ctx = SearchContext(spark, data_dir)
+    return fuzzy.fuzzy_specialty_counts(ctx.requests, ctx.gold)
+
+
+def search_topk_trigram(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import fuzzy
+    ctx = SearchContext(spark, data_dir)
+    return fuzzy.topk_trigram(ctx.requests, ctx.gold)
+
+
+def near_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import fuzzy
+    return fuzzy.near_duplicate_listings(Lakehouse(spark, data_dir).gold)
+
+
+def min_confidence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators import evidence
+    ctx = SearchContext(spark, data_dir)
+    return evidence.min_confidence_counts(ctx.requests, ctx.listings, evidence.listing_profile(ctx.gold))
