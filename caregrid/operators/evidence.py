@@ -273,12 +273,12 @@ def min_confidence_counts(req: DataFrame, lst: DataFrame, profile: DataFrame) ->
             .withColumn("conf", map_mean("signals", None))
             .groupBy("conf").agg(F.count(F.lit(1)).alias("n")))
     thresholds = everything.select("min_confidence").distinct()
-    # Theta join of the distinct thresholds with the bounded histogram.
-    per_thr = (thresholds.join(F.broadcast(hist), on=F.lit(True), how="inner")
-               .groupBy("min_confidence").agg(
-                   F.sum("n").alias("n_candidates"),
-                   F.sum(F.when(F.col("conf").isNull() | (F.col("conf") >= F.col("min_confidence")), F.col("n"))
-                         .otherwise(0)).alias("n_pass")))
+    n_listings = profile.count()
+    # Non-equi join of the distinct thresholds with the bounded histogram.
+    passing = F.col("conf").isNull() | (F.col("conf") >= F.col("min_confidence"))
+    per_thr = (thresholds.join(F.broadcast(hist), on=passing, how="left")
+               .groupBy("min_confidence").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_pass"))
+               .withColumn("n_candidates", F.lit(n_listings)))
     all_out = everything.select("request_id", "min_confidence").join(per_thr, on="min_confidence", how="left").select(
         "request_id", F.coalesce("n_candidates", F.lit(0)).alias("n_candidates"),
         F.coalesce("n_pass", F.lit(0)).alias("n_pass"))
