@@ -284,3 +284,35 @@ def min_confidence_counts(req: DataFrame, lst: DataFrame, profile: DataFrame) ->
         F.coalesce("n_pass", F.lit(0)).alias("n_pass"))
     return explicit_out.unionByName(all_out).select(
         "request_id", F.col("n_candidates").cast("bigint"), F.col("n_pass").cast("bigint"))
+
+
+FUZZY_EVIDENCE_FLOOR = 0.65
+
+
+def fuzzy_evidence(rows: DataFrame, floor: float = FUZZY_EVIDENCE_FLOOR) -> DataFrame:
+    """For shortlist rows without an exact hit: the list item closest to the query by
+    sequence-match ratio (>= floor), with confidence blended from 0.45 * ratio.
+
+    Only the already-cut shortlist rows are expanded, and pairs whose length
+    bound 2*min/(sum) cannot reach the floor skip the Python ratio entirely.
+    """
+    from ..functions.fuzzy import sequence_ratio
+
+    miss = rows.filter(F.col("evidence_field").isNull() & (F.length("q_trim_l") > 0))
+    fields = F.array(*[F.struct(F.lit(name).alias("field"), F.col(col).alias("items"))
+                       for name, col in [("specialties", "_specialties"), ("services", "_services"),
+                                         ("procedures", "_procedures"), ("equipment", "_equipment")]])
+    ex = (miss.select("request_id", "unique_id", "q_trim_l", "quality", F.posexplode(fields).alias("fi", "f"))
+          .select("request_id", "unique_id", "q_trim_l", "quality", "fi", F.col("f.field").alias("field"),
+                  F.posexplode("f.items").alias("ii", "item")))
+    la, lb = F.length("q_trim_l"), F.length("item")
+    bound = 2.0 * F.least(la, lb) / (la + lb)
+    cand = ex.filter(bound >= floor).withColumn("ratio", sequence_ratio(F.col("q_trim_l"), F.lower("item")))
+    best = (cand.filter(F.col("ratio") >= floor)
+            .groupBy("request_id", "unique_id")
+            .agg(F.max_by(F.struct("field", "item", "ratio", "quality"),
+                          F.struct(F.col("ratio"), -F.col("fi"), -F.col("ii"))).alias("b")))
+    return best.select("request_id", "unique_id", F.col("b.field").alias("field"), F.col("b.item").alias("snippet"),
+                       F.col("b.ratio").alias("ratio"),
+                       clamp01(F.lit(0.4) * (0.45 * F.col("b.ratio")) + F.lit(0.6) * F.col("b.quality"))
+                       .alias("confidence"))

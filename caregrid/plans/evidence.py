@@ -115,3 +115,8 @@ def result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.lit("). Verify directly before referring."))
     return out.select("request_id", total.alias("total"), strong.alias("strong"),
                       F.col("top.unique_id").alias("top_id"), F.col("top.name").alias("top_name"), line.alias("line"))
+
+
+def evidence_pick_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closest list item by sequence-match ratio for result rows with no exact hit."""
+    return evidence.fuzzy_evidence(_ctx(spark, data_dir).scored)
