@@ -73,8 +73,9 @@ def fuzzy_specialty_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_topk_trigram(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators import fuzzy
+    from .lakehouse import materialize
     ctx = SearchContext(spark, data_dir)
-    return fuzzy.topk_trigram(ctx.requests, ctx.gold)
+    return fuzzy.topk_trigram(ctx.requests, ctx.gold, persist=materialize)
 
 
 def near_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
