@@ -86,3 +86,61 @@ def quality_gate_rejects(raw: DataFrame) -> DataFrame:
     ), lambda r: r.isNotNull())
     return (raw.select("unique_id", "name", "latitude", "longitude", reasons.alias("reasons"))
             .filter(F.size("reasons") > 0))
+
+
+def _json_count_sql(c: str) -> str:
+    return (f"CAST(CASE WHEN length({c}) > 5 AND json_valid({c}) AND json_type({c}) = 'ARRAY' "
+            f"THEN json_array_length({c}) ELSE 0 END AS INTEGER)")
+
+
+# DuckDB statement of the silver listing projection, over a view named facilities.
+FACILITIES_CLEAN_SQL = f"""
+SELECT unique_id, replace(name, chr(0), '') AS name, replace(description, chr(0), '') AS description,
+       latitude, longitude,
+       CASE WHEN phone_numbers IN ('', 'null', 'N/A') THEN NULL ELSE phone_numbers END AS phone_numbers,
+       CASE WHEN officialPhone IN ('', 'null', 'N/A') THEN NULL ELSE officialPhone END AS officialPhone,
+       CASE WHEN email IN ('', 'null') THEN NULL ELSE email END AS email,
+       CASE WHEN yearEstablished IN ('', 'null', 'Unknown', 'unknown') THEN NULL ELSE yearEstablished END
+         AS yearEstablished,
+       CASE WHEN numberDoctors IN ('', 'null', '0', 'unknown') THEN NULL ELSE numberDoctors END AS numberDoctors,
+       CASE WHEN capacity IN ('', 'null', '0', 'unknown') THEN NULL ELSE capacity END AS capacity,
+       specialties,
+       CASE WHEN lower(trim(capability)) IN ('null', '[]') THEN NULL ELSE replace(capability, chr(0), '') END
+         AS capability,
+       CASE WHEN lower(trim(procedure)) IN ('null', '[]') THEN NULL ELSE replace(procedure, chr(0), '') END
+         AS procedure,
+       CASE WHEN lower(trim(equipment)) IN ('null', '[]') THEN NULL ELSE replace(equipment, chr(0), '') END
+         AS equipment,
+       CASE WHEN lower(trim(source_types)) IN ('null', '[]') THEN NULL ELSE source_types END AS source_types,
+       {_json_count_sql('source_types')} AS source_count,
+       CAST(CASE WHEN length(source_types) > 5 AND json_valid(source_types) AND json_type(source_types) = 'ARRAY'
+            THEN length(list_distinct(from_json(source_types, '["VARCHAR"]'))) ELSE 0 END AS INTEGER)
+         AS distinct_source_count,
+       {_json_count_sql('specialties')} AS specialty_count,
+       {_json_count_sql('capability')} AS capability_count,
+       {_json_count_sql('procedure')} AS procedure_count,
+       {_json_count_sql('equipment')} AS equipment_count,
+       TRUE AS has_coordinates,
+       length(description) > 5 AS has_description,
+       NOT (numberDoctors IS NULL OR numberDoctors IN ('', 'null', '0', 'unknown')) AS has_doctors,
+       NOT (capacity IS NULL OR capacity IN ('', 'null', '0', 'unknown')) AS has_capacity,
+       NOT (yearEstablished IS NULL OR yearEstablished IN ('', 'null', 'Unknown', 'unknown')) AS has_year_established,
+       facilityTypeId, address_city, address_stateOrRegion, recency_of_page_update
+FROM facilities
+WHERE trim(name) <> '' AND latitude IS NOT NULL AND longitude IS NOT NULL
+  AND latitude BETWEEN 6 AND 38 AND longitude BETWEEN 68 AND 98
+"""
+
+# DuckDB statement of the quarantine report.
+QUALITY_GATE_REJECTS_SQL = """
+SELECT * FROM (
+  SELECT unique_id, name, latitude, longitude,
+         list_filter([
+           CASE WHEN name IS NULL OR trim(name) = '' THEN 'blank_name' END,
+           CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'missing_coordinates' END,
+           CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL
+                 AND NOT (latitude BETWEEN 6 AND 38 AND longitude BETWEEN 68 AND 98) THEN 'outside_bbox' END
+         ], lambda x: x IS NOT NULL) AS reasons
+  FROM facilities) t
+WHERE len(reasons) > 0
+"""

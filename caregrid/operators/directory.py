@@ -43,3 +43,31 @@ def indicators_clean(indicators: DataFrame) -> DataFrame:
         lower_trim("state_ut").alias("state_ut"),
         *INDICATOR_COLUMNS,
     )
+
+
+# DuckDB statements of the directory rollups and indicator cleaning.
+PINCODE_DEDUPED_SQL = """
+WITH g AS (
+  SELECT pincode, district, statename,
+         avg(TRY_CAST(latitude AS DOUBLE)) AS latitude, avg(TRY_CAST(longitude AS DOUBLE)) AS longitude,
+         count(*) AS office_count, min(regionname) AS regionname, min(divisionname) AS divisionname
+  FROM pincode_directory GROUP BY pincode, district, statename)
+SELECT pincode, district, statename,
+       CASE WHEN latitude BETWEEN 6 AND 38 AND longitude BETWEEN 68 AND 98 THEN latitude END AS latitude,
+       CASE WHEN latitude BETWEEN 6 AND 38 AND longitude BETWEEN 68 AND 98 THEN longitude END AS longitude,
+       office_count, regionname, divisionname
+FROM g
+"""
+
+PINCODE_LOOKUP_SQL = """
+SELECT pincode, min(district) AS district, min(statename) AS statename
+FROM pincode_directory
+WHERE statename IS NOT NULL AND lower(trim(statename)) <> 'na'
+GROUP BY pincode
+"""
+
+INDICATORS_CLEAN_SQL = """
+SELECT lower(trim(district_name)) AS district_name, lower(trim(state_ut)) AS state_ut,
+       * EXCLUDE (district_name, state_ut)
+FROM district_indicators
+"""

@@ -137,3 +137,20 @@ def promote_overrides(listings: DataFrame, overrides: DataFrame) -> tuple[DataFr
                 F.col("_patch")[c].try_cast(types[c])).otherwise(F.col(c)).alias(c)) if c != "unique_id"
         else F.col(c) for c in cols])
     return report, corrected
+
+
+# DuckDB statements of the correction views.
+OVERRIDE_REVIEW_QUEUE_SQL = """
+WITH o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY override_id) AS rn FROM user_overrides) WHERE rn = 1),
+c AS (SELECT facility_id, field_name, count(DISTINCT override_id) AS n FROM o GROUP BY ALL)
+SELECT o.override_id, o.facility_id, o.field_name, o.new_value, o.created_at, c.n - 1 AS competing
+FROM o JOIN c USING (facility_id, field_name)
+WHERE lower(trim(o.status)) = 'pending'
+"""
+
+OVERRIDE_RECENT_SQL = """
+WITH o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY override_id) AS rn FROM user_overrides) WHERE rn = 1),
+r AS (SELECT *, row_number() OVER (PARTITION BY facility_id ORDER BY created_at DESC, override_id) AS rank FROM o)
+SELECT facility_id, CAST(rank AS INTEGER) AS rank, override_id, field_name, new_value, status, created_at
+FROM r WHERE rank <= 50
+"""
