@@ -121,3 +121,8 @@ def head_list(arr, n: int = 6) -> Column:
 def clamp01(c) -> Column:
     c = col_(c)
     return F.when(c.isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), c)))
+
+
+def strip_ws(c) -> Column:
+    """Remove leading and trailing white space of any kind (Spark's trim removes spaces only)."""
+    return F.regexp_replace(col_(c), r"(?U)^\s+|\s+$", "")
