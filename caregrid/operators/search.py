@@ -9,7 +9,8 @@ Searches are split by what drives their candidate set:
 * empty text without an origin - every listing ties on distance, so the
   answer is the global trust ranking (a bounded top-200 broadcast);
 * empty text with an origin but no radius - every listing is a candidate and
-  distance breaks trust ties; served by the radius join at whole-globe radius.
+  distance breaks trust ties; served by an exact k-nearest search over a
+  counting pyramid of grid cells (see :func:`_nearest_trust_topk`).
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import EARTH_RADIUS_KM, distance_decay, great_circle_km
-from .spatial import radius_join
+from .spatial import block_cells, block_radius_km, point_cell_counts, radius_join
 from .textindex import document_text, postings, substring_candidates
 
 MAX_K = 200
@@ -78,8 +79,9 @@ def _radius_ok() -> F.Column:
 
 
 def candidate_pairs(req: DataFrame, lst: DataFrame) -> DataFrame:
-    """Pairs that pass the text and radius filters, for every request whose
-    candidates are not simply 'all listings' (see :func:`all_listing_requests`).
+    """Pairs that pass the text and radius filters, for requests with query text or
+    with an origin and a radius (the others rank every listing; see
+    :func:`_global_trust_topk` and :func:`_nearest_trust_topk`).
 
     Columns: request_id, unique_id, text_score, distance_km, trust_rank, r.
     """
@@ -89,9 +91,8 @@ def candidate_pairs(req: DataFrame, lst: DataFrame) -> DataFrame:
                  .join(geo, on="unique_id", how="inner")
                  .withColumn("distance_km", great_circle_km("o_lat", "o_lng", "latitude", "longitude"))
                  .filter(_radius_ok()))
-    empty_geo = req.filter((F.col("q") == "") & F.col("o_lat").isNotNull())
-    radius = F.coalesce(F.col("r"), F.lit(HALF_GLOBE_KM))
-    near = (radius_join(empty_geo.select("request_id", "o_lat", "o_lng", radius.alias("radius_km")), geo)
+    empty_geo = req.filter((F.col("q") == "") & F.col("o_lat").isNotNull() & F.col("r").isNotNull())
+    near = (radius_join(empty_geo.select("request_id", "o_lat", "o_lng", F.col("r").alias("radius_km")), geo)
             .join(empty_geo.select("request_id", "r"), on="request_id")
             .join(geo.select("unique_id", "trust_rank"), on="unique_id")
             .withColumn("text_score", F.lit(0.0)))
@@ -121,6 +122,66 @@ def _global_trust_topk(req: DataFrame, lst: DataFrame) -> DataFrame:
                     "trust_rank"))
 
 
+def _nearest_trust_topk(req: DataFrame, lst: DataFrame) -> DataFrame:
+    """Empty query, origin, no radius: every listing ranks by trust rank, then distance.
+
+    Exact k-nearest without comparing a search with every listing:
+
+    * trust bands are few (1-5), so the band that the k-th result falls in
+      (``cut``) and how many results it must supply (``m``) follow from five
+      global counts; every band above ``cut`` holds fewer than k <= 200
+      listings in total, so it is joined in whole;
+    * inside ``cut`` a counting pyramid (listings per grid cell at five levels)
+      gives, per search, the finest level whose 3x3 block around the origin
+      already holds ``m`` listings; all of them lie within the block's
+      distance bound, so the radius join at that bound contains the m nearest.
+    """
+    who = req.filter((F.col("q") == "") & F.col("o_lat").isNotNull() & F.col("r").isNull())
+    geo = lst.select("unique_id", "latitude", "longitude", F.coalesce("trust_rank", F.lit(0)).alias("band"))
+    # Five or fewer rows: the listing count of each trust band.
+    bands = sorted(((r.band, r.n) for r in geo.groupBy("band").agg(F.count(F.lit(1)).alias("n")).collect()),
+                   reverse=True)
+    if not bands:
+        return None
+    table, above = [], 0
+    for band, n in bands:
+        table.append(F.struct(F.lit(band).alias("band"), F.lit(above).alias("above"), F.lit(n).alias("n")))
+        above += n
+    entries = F.array(*table)
+    pick = F.coalesce(F.get(F.filter(entries, lambda e: e.getField("above") + e.getField("n") >= F.col("k")), 0),
+                      F.element_at(entries, -1))
+    plan = (who.withColumn("_p", pick)
+            .select("request_id", "o_lat", "o_lng", "k", F.col("_p.band").alias("cut"),
+                    F.least(F.col("k") - F.col("_p.above"), F.col("_p.n")).alias("m")))
+    upper = (plan.select("request_id", "o_lat", "o_lng", "cut",
+                         F.explode(F.filter(F.array(*[F.lit(b) for b, _ in bands]), lambda b: b > F.col("cut")))
+                         .alias("band"))
+             .join(geo, on="band")
+             .select("request_id", "unique_id", "band", "o_lat", "o_lng", "latitude", "longitude"))
+    counts = point_cell_counts(geo, "latitude", "longitude", ["band"])
+    reach = (block_cells(plan.select("request_id", "o_lat", "o_lng", F.col("cut").alias("band"), "m"))
+             .join(counts, on=["level", "band", "cell_y", "cell_x"], how="inner")
+             .groupBy("request_id", "level", "m").agg(F.sum("n").alias("n"))
+             .filter(F.col("n") >= F.col("m"))
+             .groupBy("request_id").agg(F.min("level").alias("level"))
+             .withColumn("radius_km", F.least(block_radius_km(F.col("level")), F.lit(HALF_GLOBE_KM))))
+    inner = radius_join(plan.join(reach, on="request_id").select("request_id", "o_lat", "o_lng", "radius_km",
+                                                                 F.col("cut").alias("band")),
+                        geo, block=["band"])
+    ranked = (upper.withColumn("distance_km", great_circle_km("o_lat", "o_lng", "latitude", "longitude"))
+              .select("request_id", "unique_id", "distance_km", "band")
+              .unionByName(inner.join(geo.select("unique_id", "band"), on="unique_id")
+                           .select("request_id", "unique_id", "distance_km", "band")))
+    w = Window.partitionBy("request_id").orderBy(F.desc("band"), F.asc("distance_km"), F.asc("unique_id"))
+    return (ranked.join(plan.select("request_id", "k"), on="request_id")
+            .withColumn("rank", F.row_number().over(w))
+            .filter((F.col("rank") <= MAX_K) & (F.col("rank") <= F.col("k")))
+            .join(lst.select("unique_id", "trust_rank"), on="unique_id")
+            .select("request_id", "unique_id", F.lit(0.0).alias("text_score"), "distance_km",
+                    (F.lit(0.3) * F.coalesce(F.col("trust_rank"), F.lit(0))).alias("rank_score"),
+                    F.col("rank").cast("int"), "trust_rank"))
+
+
 def topk_substring(req: DataFrame, lst: DataFrame) -> DataFrame:
     """Per request the k best listings by rank_score desc, distance asc (nulls
     last), trust_rank desc, unique_id asc; rank numbers them 1..k.
@@ -136,7 +197,9 @@ def topk_substring(req: DataFrame, lst: DataFrame) -> DataFrame:
               .filter(F.col("rank") <= F.col("k"))
               .select("request_id", "unique_id", "text_score", "distance_km", "rank_score",
                       F.col("rank").cast("int"), "trust_rank"))
-    return ranked.unionByName(_global_trust_topk(req, lst))
+    out = ranked.unionByName(_global_trust_topk(req, lst))
+    nearest = _nearest_trust_topk(req, lst)
+    return out if nearest is None else out.unionByName(nearest)
 
 
 TOPK_COLUMNS = ["request_id", "unique_id", "text_score", "distance_km", "rank_score", "rank"]

@@ -73,18 +73,20 @@ def _cells_of_origins(origins: DataFrame) -> DataFrame:
 
 
 def radius_join(origins: DataFrame, points: DataFrame, point_id: str = "unique_id",
-                lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+                lat: str = "latitude", lon: str = "longitude", block: list[str] | None = None) -> DataFrame:
     """All (origin, point) pairs within the origin's radius.
 
     origins: request_id, o_lat, o_lng, radius_km (> 0).  points: id, lat, lon.
     Returns request_id, point id, distance_km.  Equals filtering the full cross
-    product, but only pairs sharing a grid cell are ever compared.
+    product, but only pairs sharing a grid cell are ever compared.  ``block``
+    columns, present on both sides, must also be equal.
     """
-    o = _cells_of_origins(origins.select("request_id", "o_lat", "o_lng", "radius_km"))
+    block = block or []
+    o = _cells_of_origins(origins.select("request_id", "o_lat", "o_lng", "radius_km", *block))
     levels = o.select("level").distinct()
-    p = _cells_of_points(points.select(point_id, lat, lon).filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()),
-                         lat, lon, levels)
-    pairs = o.join(p, on=["level", "cell_y", "cell_x"], how="inner")
+    p = _cells_of_points(points.select(point_id, lat, lon, *block)
+                         .filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()), lat, lon, levels)
+    pairs = o.join(p, on=["level", "cell_y", "cell_x", *block], how="inner")
     d = great_circle_km("o_lat", "o_lng", lat, lon)
     return (pairs.withColumn("distance_km", d)
             .filter(F.col("distance_km") <= F.col("radius_km"))
@@ -120,3 +122,35 @@ def tile_counts(gold: DataFrame, zooms: list[int] = TILE_ZOOMS) -> DataFrame:
         F.count(F.lit(1)).alias("n_listings"), F.avg("latitude").alias("avg_lat"), F.avg("longitude").alias("avg_lon"))
     band = F.when(F.col("n_listings") < 100, 0).when(F.col("n_listings") < 750, 1).otherwise(2)
     return g.withColumn("size_band", band.cast("int")).withColumn("zoom", F.col("zoom").cast("int"))
+
+
+def block_cells(origins: DataFrame) -> DataFrame:
+    """For each origin and every grid level: the 3x3 block of cells around its cell."""
+    lvl = F.explode(F.sequence(F.lit(0), F.lit(len(CELL_LEVELS) - 1)))
+    o = origins.withColumn("level", lvl)
+    s = _level_size(F.col("level"))
+    n_lat = F.ceil(F.lit(180.0) / s).cast("int")
+    n_lon = F.ceil(F.lit(360.0) / s).cast("int")
+    cy = F.least(F.floor((F.col("o_lat") + 90.0) / s).cast("int"), n_lat - 1)
+    cx = F.floor((F.col("o_lng") + 180.0) / s).cast("int")
+    ys = F.filter(F.sequence(cy - 1, cy + 1), lambda y: (y >= 0) & (y < n_lat))
+    xs = F.array_distinct(F.transform(F.sequence(cx - 1, cx + 1), lambda x: F.pmod(x, n_lon)))
+    return o.withColumn("cell_y", F.explode(ys)).withColumn("cell_x", F.explode(xs))
+
+
+def block_radius_km(level) -> F.Column:
+    """Upper bound on the distance from an origin to any point of its 3x3 block:
+    at most two cells along a meridian plus two along a parallel."""
+    return _level_size(level) * 4.0 * (EARTH_RADIUS_KM * math.pi / 180.0)
+
+
+def point_cell_counts(points: DataFrame, lat: str, lon: str, block: list[str]) -> DataFrame:
+    """Point counts per (level, block keys, cell): a pyramid no larger than the occupied cells."""
+    every_level = F.explode(F.sequence(F.lit(0), F.lit(len(CELL_LEVELS) - 1)))
+    p = points.select(lat, lon, *block).withColumn("level", every_level)
+    s = _level_size(F.col("level"))
+    n_lat = F.ceil(F.lit(180.0) / s).cast("int")
+    n_lon = F.ceil(F.lit(360.0) / s).cast("int")
+    p = (p.withColumn("cell_y", F.least(F.floor((F.col(lat) + 90.0) / s).cast("int"), n_lat - 1))
+         .withColumn("cell_x", F.pmod(F.floor((F.col(lon) + 180.0) / s).cast("int"), n_lon)))
+    return p.groupBy("level", *block, "cell_y", "cell_x").agg(F.count(F.lit(1)).alias("n"))

@@ -87,7 +87,8 @@ def test_topk_equals_brute_force(spark):
     req = prepare_requests(_requests(spark, [
         ("", None, None, None, 7), ("", 20.0, 80.0, 300.0, 5), ("", 20.0, 80.0, None, 4), ("ICU", None, None, 100.0, 200),
         ("dialysis", 15.0, 75.0, 800.0, 10), ("e", None, None, None, 3), ("cardiology clinic", 20.0, 80.0, 0.0, 50),
-        ("not present", None, None, None, 5)]))
+        ("not present", None, None, None, 5), ("", 25.0, 85.0, None, 60), ("", 10.0, 70.0, None, 200),
+        ("", 29.0, 89.0, 0.0, 1)]))
     lst = listing_text(gold)
     got = topk_substring(req, lst).select("request_id", "rank", F.round("rank_score", 9).alias("s")).collect()
     from caregrid.functions.geo import distance_decay
@@ -104,3 +105,4 @@ def test_topk_equals_brute_force(spark):
              .select("request_id", "rank", F.round("rank_score", 9).alias("s")).collect())
     assert sorted(map(tuple, got)) == sorted(map(tuple, truth))
     assert len(candidate_pairs(req, lst).filter("request_id = 7").collect()) == 0
+    assert sum(1 for r in got if r.request_id == 9) == 150
