@@ -34,8 +34,8 @@ CLEAN_PROJECTION = [
 
 def gate_passes(df: DataFrame):
     """Row-quality gate: non-blank name, both coordinates present and inside the bounding box."""
-    return (F.trim(F.col("name")) != "") & F.col("latitude").isNotNull() & F.col("longitude").isNotNull() \
-        & in_bbox("latitude", "longitude")
+    return (F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & in_bbox("latitude", "longitude")
+            & (F.trim(F.col("name")) != ""))
 
 
 def clean_facilities(raw: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def clean_facilities(raw: DataFrame) -> DataFrame:
     One projection does every scrub, replacing per-column table rewrites; the
     gate is a plain filter so the numeric bounds reach the Parquet scan.
     """
-    gated = raw.filter(F.coalesce(gate_passes(raw), F.lit(False)))
+    # A plain conjunction (NULL counts as failing) so the bounds reach the Parquet scan.
+    gated = raw.filter(gate_passes(raw))
     counts = [
         json_count("source_types").alias("source_count"),
         json_distinct_count("source_types").alias("distinct_source_count"),
