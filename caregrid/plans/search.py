@@ -87,3 +87,11 @@ def min_confidence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators import evidence
     ctx = SearchContext(spark, data_dir)
     return evidence.min_confidence_counts(ctx.requests, ctx.listings, evidence.listing_profile(ctx.gold))
+
+
+def search_topk_plain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Substring-only variant of the trigram ranking, for stores without trigram similarity."""
+    from ..operators import fuzzy
+    from .lakehouse import materialize
+    ctx = SearchContext(spark, data_dir)
+    return fuzzy.topk_trigram(ctx.requests, ctx.gold, persist=materialize, with_similarity=False)
