@@ -106,3 +106,53 @@ def test_topk_equals_brute_force(spark):
     assert sorted(map(tuple, got)) == sorted(map(tuple, truth))
     assert len(candidate_pairs(req, lst).filter("request_id = 7").collect()) == 0
     assert sum(1 for r in got if r.request_id == 9) == 150
+
+
+def _trigram_gold(spark):
+    rnd = random.Random(9)
+    words = ["dialysis", "renal", "icu", "eye", "clinic", "hospital", "sri", "care", "kidney", "unit"]
+    rows = []
+    for i in range(80):
+        specs = '["' + '", "'.join(rnd.sample(words, rnd.randint(0, 2))) + '"]'
+        rows.append(Row(unique_id=f"g{i:03d}", latitude=rnd.uniform(8, 30), longitude=rnd.uniform(70, 90),
+                        trust_rank=rnd.randint(1, 5), name=" ".join(rnd.sample(words, 2)).title(),
+                        description=rnd.choice([None, " ".join(rnd.choice(words) for _ in range(rnd.randint(1, 30)))]),
+                        specialties=specs, capability=rnd.choice([None, '["Dialysis unit", "ICU"]', "renal care"]),
+                        procedure="[]", equipment=None))
+    return spark.createDataFrame(rows, "unique_id string, latitude double, longitude double, trust_rank int, "
+                                       "name string, description string, specialties string, capability string, "
+                                       "procedure string, equipment string")
+
+
+def test_trigram_topk_equals_brute_force(spark):
+    from caregrid.functions.geo import distance_decay
+    from caregrid.operators.canonical import with_decoded_lists
+    from caregrid.operators.fuzzy import topk_trigram
+    from pyspark.sql import Window
+    gold = _trigram_gold(spark)
+    req = prepare_requests(_requests(spark, [
+        ("Dialysis", None, None, None, 10), ("  sri care  ", 20.0, 80.0, 900.0, 5), ("kidny", None, None, 0.0, 200),
+        ("", None, None, None, 5), ("eye clinic", 15.0, 75.0, None, 3)]))
+    for with_sim in (True, False):
+        got = topk_trigram(req, gold, with_similarity=with_sim).select(
+            "request_id", "rank", F.round("match_score", 9).alias("s")).collect()
+        d = with_decoded_lists(gold).withColumn("items_l", F.transform(
+            F.concat("_specialties", "_services", "_procedures", "_equipment"), lambda x: F.lower(x)))
+        q = F.lower(F.trim("q"))
+        sim = (lambda a: F.greatest(F.lit(0.0), similarity(a, q) - 0.25)) if with_sim else (lambda a: F.lit(0.0))
+        item_sim = (F.aggregate(F.transform("items_l", lambda i: similarity(i, q)), F.lit(0.0),
+                                lambda a, x: F.greatest(a, x)) if with_sim else F.lit(0.0))
+        score = (F.when(F.coalesce(F.instr(F.lower("name"), q) > 0, F.lit(False)), 3.0).otherwise(0.0)
+                 + F.when(F.coalesce(F.instr(F.lower("description"), q) > 0, F.lit(False)), 1.0).otherwise(0.0)
+                 + F.least(F.lit(2.0), 0.5 * F.size(F.filter("items_l", lambda i: F.instr(i, q) > 0)))
+                 + 3.0 * sim(F.col("name")) + 1.0 * sim(F.col("description"))
+                 + 2.5 * F.greatest(F.lit(0.0), item_sim - 0.25))
+        pairs = (req.filter(F.trim("q") != "").crossJoin(d)
+                 .withColumn("text_score", score).filter(F.col("text_score") > 0)
+                 .withColumn("dist", great_circle_km("o_lat", "o_lng", "latitude", "longitude"))
+                 .filter(F.col("radius_km").isNull() | F.col("dist").isNull() | (F.col("dist") <= F.col("radius_km")))
+                 .withColumn("m", F.col("text_score") + 2 * distance_decay("dist", "radius_km") + 0.75))
+        w = Window.partitionBy("request_id").orderBy(F.desc("m"), F.asc_nulls_last("dist"), F.asc("unique_id"))
+        truth = (pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("k"))
+                 .select("request_id", "rank", F.round("m", 9).alias("s")).collect())
+        assert sorted(map(tuple, got)) == sorted(map(tuple, truth)), with_sim
