@@ -63,11 +63,16 @@ def substring_score(ql: str = "ql") -> F.Column:
     return total
 
 
-def text_matches(req: DataFrame, lst: DataFrame) -> DataFrame:
-    """(ql, unique_id, text_score > 0) for every distinct non-empty query text."""
+def text_matches(req: DataFrame, lst: DataFrame, persist=None) -> DataFrame:
+    """(ql, unique_id, text_score > 0) for every distinct non-empty query text.
+
+    ``persist`` (e.g. a reliable checkpoint) is applied to the trigram postings,
+    which the index probes read three times.
+    """
+    persist = persist or (lambda df: df)
     pats = req.filter(F.col("q") != "").select("ql").distinct()
     docs = lst.select("unique_id", document_text(*[c for c, _ in TEXT_WEIGHTS]).alias("_doc"))
-    cands = substring_candidates(pats, "ql", postings(docs, "unique_id", "_doc"), "unique_id")
+    cands = substring_candidates(pats, "ql", persist(postings(docs, "unique_id", "_doc")), "unique_id")
     return (cands.join(lst, on="unique_id", how="inner")
             .withColumn("text_score", substring_score())
             .filter(F.col("text_score") > 0)
@@ -78,7 +83,7 @@ def _radius_ok() -> F.Column:
     return F.col("r").isNull() | F.col("distance_km").isNull() | (F.col("distance_km") <= F.col("r"))
 
 
-def candidate_pairs(req: DataFrame, lst: DataFrame) -> DataFrame:
+def candidate_pairs(req: DataFrame, lst: DataFrame, persist=None) -> DataFrame:
     """Pairs that pass the text and radius filters, for requests with query text or
     with an origin and a radius (the others rank every listing; see
     :func:`_global_trust_topk` and :func:`_nearest_trust_topk`).
@@ -87,7 +92,7 @@ def candidate_pairs(req: DataFrame, lst: DataFrame) -> DataFrame:
     """
     geo = lst.select("unique_id", "latitude", "longitude", "trust_rank")
     with_text = (req.filter(F.col("q") != "").select("request_id", "ql", "o_lat", "o_lng", "r")
-                 .join(text_matches(req, lst), on="ql", how="inner")
+                 .join(text_matches(req, lst, persist), on="ql", how="inner")
                  .join(geo, on="unique_id", how="inner")
                  .withColumn("distance_km", great_circle_km("o_lat", "o_lng", "latitude", "longitude"))
                  .filter(_radius_ok()))
@@ -182,14 +187,14 @@ def _nearest_trust_topk(req: DataFrame, lst: DataFrame) -> DataFrame:
                     F.col("rank").cast("int"), "trust_rank"))
 
 
-def topk_substring(req: DataFrame, lst: DataFrame) -> DataFrame:
+def topk_substring(req: DataFrame, lst: DataFrame, persist=None) -> DataFrame:
     """Per request the k best listings by rank_score desc, distance asc (nulls
     last), trust_rank desc, unique_id asc; rank numbers them 1..k.
 
     ``row_number() <= k`` over the request partition lets Spark keep only the
     best rows per partition before the final sort.
     """
-    pairs = candidate_pairs(req, lst).withColumn("rank_score", rank_score())
+    pairs = candidate_pairs(req, lst, persist).withColumn("rank_score", rank_score())
     w = Window.partitionBy("request_id").orderBy(
         F.desc("rank_score"), F.asc_nulls_last("distance_km"), F.desc("trust_rank"), F.asc("unique_id"))
     ranked = (pairs.join(req.select("request_id", "k"), on="request_id")

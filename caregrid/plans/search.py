@@ -29,7 +29,8 @@ class SearchContext(Lakehouse):
 
     @property
     def topk(self) -> DataFrame:
-        return search.topk_substring(self.requests, self.listings)
+        from .lakehouse import materialize
+        return search.topk_substring(self.requests, self.listings, persist=materialize if self.reuse else None)
 
 
 def radius_join(spark: SparkSession, data_dir: str) -> DataFrame:
