@@ -154,3 +154,15 @@ def point_cell_counts(points: DataFrame, lat: str, lon: str, block: list[str]) -
     p = (p.withColumn("cell_y", F.least(F.floor((F.col(lat) + 90.0) / s).cast("int"), n_lat - 1))
          .withColumn("cell_x", F.pmod(F.floor((F.col(lon) + 180.0) / s).cast("int"), n_lon)))
     return p.groupBy("level", *block, "cell_y", "cell_x").agg(F.count(F.lit(1)).alias("n"))
+
+
+def result_extent(topk: DataFrame, requests: DataFrame, listings: DataFrame) -> DataFrame:
+    """Map bounds per search: its shortlisted listings together with its origin (when known)."""
+    pts = (topk.select("request_id", "unique_id").join(listings.select("unique_id", "latitude", "longitude"),
+                                                       on="unique_id")
+           .select("request_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+           .unionByName(requests.filter(F.col("o_lat").isNotNull())
+                        .select("request_id", F.col("o_lat").alias("lat"), F.col("o_lng").alias("lon"))))
+    return pts.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("n_points"), F.min("lat").alias("min_lat"), F.max("lat").alias("max_lat"),
+        F.min("lon").alias("min_lon"), F.max("lon").alias("max_lon"))

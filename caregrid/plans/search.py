@@ -96,3 +96,9 @@ def search_topk_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     from .lakehouse import materialize
     ctx = SearchContext(spark, data_dir)
     return fuzzy.topk_trigram(ctx.requests, ctx.gold, persist=materialize, with_similarity=False)
+
+
+def result_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per search, the map bounds of its shortlist and origin."""
+    ctx = SearchContext(spark, data_dir)
+    return spatial.result_extent(ctx.topk, ctx.requests, ctx.gold)
