@@ -193,3 +193,45 @@ def capability_index(clean: DataFrame) -> DataFrame:
 def specialty_facets(cap_index: DataFrame) -> DataFrame:
     return (cap_index.filter(F.col("specialty").isNotNull() & (F.col("specialty") != ""))
             .groupBy("specialty").agg(F.countDistinct("unique_id").alias("n_facilities")))
+
+
+def _values_sql(pairs) -> str:
+    return ", ".join(f"('{k}', '{v}')" for k, v in pairs)
+
+
+# DuckDB statement of the per-row state/district resolution (alias and zone tables inlined).
+STATE_ALIAS_RESOLUTION_SQL = f"""
+WITH c AS (SELECT unique_id, address_zipOrPostcode, address_stateOrRegion, address_city FROM facilities
+           WHERE trim(name) <> '' AND latitude IS NOT NULL AND longitude IS NOT NULL
+             AND latitude BETWEEN 6 AND 38 AND longitude BETWEEN 68 AND 98),
+lk AS (SELECT pincode, min(district) AS district, min(statename) AS statename FROM pincode_directory
+       WHERE statename IS NOT NULL AND lower(trim(statename)) <> 'na' GROUP BY pincode),
+alias(k, v) AS (VALUES {_values_sql(STATE_ALIASES.items())}),
+r AS (
+  SELECT c.*, trim(replace(address_zipOrPostcode, ' ', '')) AS pin_clean
+  FROM c)
+SELECT r.unique_id, r.pin_clean, lk.statename AS pin_state, lk.district AS pin_district, alias.v AS alias_state,
+       lower(trim(coalesce(lk.statename, alias.v, r.address_stateOrRegion))) AS state,
+       lower(trim(coalesce(lk.district, r.address_city))) AS district,
+       r.address_zipOrPostcode, r.address_stateOrRegion
+FROM r
+LEFT JOIN lk ON lk.pincode = TRY_CAST(r.pin_clean AS BIGINT)
+LEFT JOIN alias ON alias.k = lower(trim(r.address_stateOrRegion))
+"""
+
+PINCODE_CONFIDENCE_SQL = f"""
+WITH s AS ({STATE_ALIAS_RESOLUTION_SQL}),
+zone(d, st) AS (VALUES {", ".join(f"('{d}', '{st}')" for d, sts in PINCODE_ZONES.items() for st in sts)}),
+z AS (SELECT s.*, regexp_full_match(coalesce(pin_clean, ''), '[0-9]{{6}}') AS six,
+             EXISTS (SELECT 1 FROM zone WHERE zone.d = substr(s.pin_clean, 1, 1)) AS has_zone,
+             EXISTS (SELECT 1 FROM zone WHERE zone.d = substr(s.pin_clean, 1, 1) AND zone.st = s.state) AS in_zone
+      FROM s)
+SELECT unique_id, CASE WHEN six THEN pin_clean END AS pincode,
+       CASE WHEN address_zipOrPostcode IS NULL OR trim(address_zipOrPostcode) = '' THEN 0.0
+            WHEN NOT six THEN 0.1
+            WHEN pin_state IS NULL THEN 0.3
+            WHEN lower(trim(pin_state)) <> coalesce(alias_state, lower(trim(address_stateOrRegion))) THEN 0.5
+            WHEN has_zone AND NOT in_zone THEN 0.6
+            ELSE 1.0 END::DOUBLE AS pincode_confidence
+FROM z
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from caregrid.operators import cleaning, directory, intake, state, trust
+from caregrid.operators import cleaning, directory, gold, intake, state, trust
 from caregrid.plans import etl
 from caregrid.plans import state as state_plans
 
@@ -20,6 +20,9 @@ CASES = [
     ("override_review_queue", state_plans.override_review_queue, state.OVERRIDE_REVIEW_QUEUE_SQL, None),
     ("override_recent", state_plans.override_recent, state.OVERRIDE_RECENT_SQL, None),
     ("submission_latest_status", state_plans.submission_latest_status, intake.SUBMISSION_LATEST_STATUS_SQL, None),
+    ("state_alias_resolution", etl.state_alias_resolution, gold.STATE_ALIAS_RESOLUTION_SQL, None),
+    ("pincode_confidence", etl.pincode_confidence, gold.PINCODE_CONFIDENCE_SQL,
+     ["unique_id", "pincode", "pincode_confidence"]),
 ]
 TABLES = ["facilities", "pincode_directory", "district_indicators", "user_overrides", "facility_submissions"]
 
