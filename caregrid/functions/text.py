@@ -126,3 +126,9 @@ def clamp01(c) -> Column:
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space of any kind (Spark's trim removes spaces only)."""
     return F.regexp_replace(col_(c), r"(?U)^\s+|\s+$", "")
+
+
+def two_decimals(c) -> Column:
+    """Two-decimal text of a value in [0, 1000): half-even on the exact binary value
+    (so 0.625 -> '0.62', 0.675 -> '0.68'), as standard float formatting does."""
+    return F.format_number(col_(c), 2)

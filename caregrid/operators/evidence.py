@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import clamp01, non_empty, or_default, populated
+from ..functions.text import clamp01, non_empty, or_default, populated, two_decimals
 from .canonical import evidence_cards_column, with_canonical
 
 COMPLETENESS_FIELDS = ["specialties", "capability", "procedure", "equipment", "description", "address_line1",
@@ -117,7 +117,7 @@ def scored_rows(topk: DataFrame, req: DataFrame, profile: DataFrame) -> DataFram
     avg = map_mean("signals", 0.0)
     reasons = F.filter(F.array(
         F.when(n >= 4, F.concat(n.cast("string"), F.lit(" fields corroborated"))),
-        F.when(avg >= 0.75, F.concat(F.lit("avg confidence "), F.format_string("%.2f", avg))),
+        F.when(avg >= 0.75, F.concat(F.lit("avg confidence "), two_decimals(avg))),
         F.when(non_empty("source"), F.concat(F.lit("sourced from "), F.col("source"))),
         F.when(F.size("_services") >= 3, F.concat(F.size("_services").cast("string"), F.lit(" services listed"))),
         F.when(F.coalesce(F.length("description") >= 200, F.lit(False)), F.lit("rich description")),

@@ -107,8 +107,10 @@ def result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     out = ctx.requests.select("request_id").join(agg, "request_id", "left")
     total = F.coalesce("total", F.lit(0)).cast("bigint")
     strong = F.coalesce("strong", F.lit(0)).cast("bigint")
-    dist = F.when(F.col("top.distance_km").isNotNull(),
-                  F.concat(F.format_string("%.1f", F.col("top.distance_km")), F.lit("km"))).otherwise(F.lit("?"))
+    # one decimal, half-even on the exact value, no grouping separators
+    dist = (F.when(F.col("top.distance_km").isNotNull(),
+                   F.concat(F.regexp_replace(F.format_number(F.col("top.distance_km"), 1), ",", ""), F.lit("km")))
+            .otherwise(F.lit("?")))
     line = F.concat(F.lit("Found "), total.cast("string"), F.lit(" facilities. "), strong.cast("string"),
                     F.lit(" have strong evidence. Top recommendation: "), or_default(F.col("top.name"), "N/A"),
                     F.lit(" ("), dist, F.lit(", "), F.coalesce(F.col("top.trust_signal"), F.lit("?")),
