@@ -156,3 +156,33 @@ def test_trigram_topk_equals_brute_force(spark):
         truth = (pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.col("k"))
                  .select("request_id", "rank", F.round("m", 9).alias("s")).collect())
         assert sorted(map(tuple, got)) == sorted(map(tuple, truth)), with_sim
+
+
+def test_min_confidence_counts_equal_brute_force(spark, small_dir):
+    from caregrid.functions.geo import distance_decay
+    from caregrid.operators.evidence import listing_profile, map_mean, min_confidence_counts, signal_entries
+    from caregrid.operators.search import substring_score
+    from caregrid.plans.lakehouse import Lakehouse
+    gold = Lakehouse(spark, small_dir).gold
+    lst = listing_text(gold)
+    profile = listing_profile(gold)
+    reqs = [("", None, None, None, 5), ("", 20.0, 80.0, 400.0, 5), ("", 20.0, 80.0, None, 5), ("hospital", None, None, None, 5),
+            ("clinic", 18.0, 78.0, 300.0, 5), ("zzzz", None, None, None, 5)]
+    base = _requests(spark, reqs)
+    thresholds = [0.5, 0.6, 0.7, 0.55, 0.65, 0.9]
+    base = base.withColumn("min_confidence", F.element_at(F.array(*[F.lit(t) for t in thresholds]),
+                                                         (F.col("request_id") + 1).cast("int")))
+    req = prepare_requests(base)
+    got = {r.request_id: (r.n_candidates, r.n_pass) for r in min_confidence_counts(req, lst, profile).collect()}
+    pairs = (req.crossJoin(lst.drop("trust_rank"))
+             .withColumn("distance_km", great_circle_km("o_lat", "o_lng", "latitude", "longitude"))
+             .withColumn("text_score", F.when(F.col("q") == "", 0.0).otherwise(substring_score()))
+             .filter(((F.col("q") == "") | (F.col("text_score") > 0))
+                     & (F.col("r").isNull() | F.col("distance_km").isNull() | (F.col("distance_km") <= F.col("r"))))
+             .join(profile, on="unique_id")
+             .withColumn("conf", map_mean(signal_entries(), None)))
+    truth = {r.request_id: (r.n, r.p) for r in pairs.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("conf").isNull() | (F.col("conf") >= F.col("min_confidence"))).alias("p")).collect()}
+    for rid in range(len(reqs)):
+        assert got[rid] == truth.get(rid, (0, 0)), rid
