@@ -10,7 +10,6 @@ boundary: a lost executor re-reads silver instead of recomputing it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import cleaning, directory, gold, trust
 from ..sources.schemas import EMBEDDING_TEXT

@@ -10,7 +10,7 @@ from caregrid.functions.trigram import set_similarity, similarity, trigram_set
 from caregrid.operators.search import candidate_pairs, listing_text, prepare_requests, topk_substring
 from caregrid.operators.similarity import similarity_join
 from caregrid.operators.spatial import radius_join
-from caregrid.operators.textindex import document_text, postings, substring_candidates
+from caregrid.operators.textindex import postings, substring_candidates
 from caregrid.sources.schemas import SEARCH_REQUESTS
 
 

@@ -3,7 +3,6 @@
 import math
 
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from caregrid.functions.geo import distance_decay, distance_label, great_circle_km, tile_x, tile_y
 from caregrid.operators.gold import with_geo
