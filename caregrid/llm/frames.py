@@ -36,3 +36,12 @@ def word_count(text: str | Column) -> Column:
     """Number of words of a text; 0 for a null text."""
     text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
     return F.regexp_count(text, F.lit(r"[^ \t-\r]+")).cast("long")
+
+
+#: Up to so many ids are sent to every executor; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
+
+
+def with_ids(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``documents`` whose doc_id is in ``ids`` (distinct doc_id, a stored table)."""
+    return documents.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from .frames import stored
+from .frames import stored, with_ids
 from .textblocks import mix, shingle_sets, text_blocks
 
 SHINGLE_WORDS = 5
@@ -32,8 +32,6 @@ MANTISSA_BITS = 11
 CHANCE = 2.0 ** -MANTISSA_BITS / 3
 #: Five standard deviations of the estimate at a similarity of 0.75.
 SLACK = 0.19
-#: Up to so many ids (8 bytes each) are sent to every executor; more are joined by a shuffle.
-BROADCAST_IDS = 2_000_000
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 2**32, (REGISTERS, 1), dtype=np.uint32) | np.uint32(1)
@@ -97,7 +95,6 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFram
     """The pairs (a, b) whose full shingle sets overlap by at least ``percent`` of their union."""
     pairs = stored(pairs, "pairs")
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-ids")
-    wanted = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
 
     def shingles(batches):
         for batch in batches:
@@ -109,8 +106,8 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFram
                      pa.ListArray.from_arrays(bounds, np.concatenate(sets).view(np.int64))],
                     names=["id", "shingles"])
 
-    sets = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id")
-                  .select("doc_id", "text").mapInArrow(shingles, "id long, shingles array<long>"), "shingle-sets")
+    sets = stored(with_ids(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ids)
+                  .mapInArrow(shingles, "id long, shingles array<long>"), "shingle-sets")
     both = (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
             .select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("common"),
                     (F.size("of_a") + F.size("of_b")).alias("total")))
