@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +18,21 @@ def extended_schema(frame: DataFrame, added: str) -> StructType:
     return StructType([*frame.schema.fields, *StructType.fromDDL(added).fields])
 
 
+#: Text sent to a Python worker at a time; a single longer row still goes whole.
+BATCH_BYTES = 4 << 20
+
+
+def map_texts(frame: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """``mapInArrow`` for rows with long texts.
+
+    Spark limits its batches by rows only, so the session gets a limit in bytes unless it has one.
+    """
+    conf = frame.sparkSession.conf
+    if conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None:
+        conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return frame.mapInArrow(function, schema)
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write ``frame`` as a table in the shared checkpoint folder and read it back.
 

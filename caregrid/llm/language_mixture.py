@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window, functions as F
 
-from .frames import extended_schema
+from .frames import extended_schema, map_texts
 from .textblocks import byte_trigrams, text_blocks, word_starts
 
 GRAMS = 1 << 16
@@ -69,7 +69,7 @@ def train(documents: DataFrame, sample_rows: int = 1000) -> LanguageModel:
         total = sum(np.frombuffer(c.as_py(), dtype=np.int64) for c in groups["counts"])
         return pa.table({"lang": pa.array([key[0].as_py()]), "counts": pa.array([total.tobytes()], pa.binary())})
 
-    rows = (texts.mapInArrow(count, "lang string, counts binary")
+    rows = (map_texts(texts, count, "lang string, counts binary")
             .groupBy("lang").applyInArrow(add, "lang string, counts binary").collect())
     rows.sort(key=lambda r: r["lang"])
     if not rows:
@@ -154,4 +154,4 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 names=[*batch.schema.names, "lang_pred", "lang_score", "lang_shares"])
 
     added = "lang_pred string, lang_score double, lang_shares map<string,double>"
-    return documents.mapInArrow(predict, extended_schema(documents, added))
+    return map_texts(documents, predict, extended_schema(documents, added))

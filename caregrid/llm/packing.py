@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
+from .frames import map_texts
 from .textblocks import text_blocks, word_hashes
 
 #: Stands for the end of a document; every document is followed by it.
@@ -158,7 +159,7 @@ def pack(documents: DataFrame, tokenizer_folder: str, length: int = 2048) -> Dat
                         [batch["doc_id"], batch["text"], pa.array(curve), pa.array(np.searchsorted(borders, curve), pa.int32())],
                         names=["doc_id", "text", "curve", "range"])
 
-        return frame.mapInArrow(place, "doc_id long, text string, curve long, range int")
+        return map_texts(frame, place, "doc_id long, text string, curve long, range int")
 
     share = max(1, documents.count() // BORDER_SAMPLE)
     sample = placed(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0), np.zeros(0, dtype=np.int64))
@@ -188,6 +189,6 @@ def pack(documents: DataFrame, tokenizer_folder: str, length: int = 2048) -> Dat
              pa.array([first + s for s in sequence], pa.int64()), pa.array(offset, pa.int64())],
             names=["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
 
-    return (placed(documents, borders).repartitionById(ranges, F.col("range")).sortWithinPartitions("curve", "doc_id", "text")
-            .select("doc_id", "text")
-            .mapInArrow(fill, "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"))
+    ordered = (placed(documents, borders).repartitionById(ranges, F.col("range"))
+               .sortWithinPartitions("curve", "doc_id", "text").select("doc_id", "text"))
+    return map_texts(ordered, fill, "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")

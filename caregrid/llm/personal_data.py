@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .frames import extended_schema
+from .frames import extended_schema, map_texts
 from .textblocks import text_blocks
 
 KINDS = ("email", "ip", "card", "phone", "iban")
@@ -148,7 +148,7 @@ def detect(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spans, pa.list_(element))],
                                              names=[*batch.schema.names, "pii_spans"])
 
-    return documents.mapInArrow(search, extended_schema(
+    return map_texts(documents, search, extended_schema(
         documents, "pii_spans array<struct<kind: string, start: int, end: int, score: double, clear: boolean>>"))
 
 
@@ -174,4 +174,4 @@ def redact(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [column if name == "text" else batch[name] for name in batch.schema.names], names=batch.schema.names)
 
-    return documents.mapInArrow(rewrite, documents.schema)
+    return map_texts(documents, rewrite, documents.schema)

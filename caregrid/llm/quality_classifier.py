@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from .frames import extended_schema
+from .frames import extended_schema, map_texts
 from .textblocks import byte_trigrams, text_blocks, word_hashes
 
 FEATURES = 1 << 16
@@ -107,7 +107,7 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = 6000) -> Q
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["quality"], pa.array(sets, pa.binary())],
                                              names=["doc_id", "quality", "features"])
 
-    rows = texts.mapInArrow(featurise, "doc_id long, quality int, features binary").collect()
+    rows = map_texts(texts, featurise, "doc_id long, quality int, features binary").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["quality"], r["features"]))
     return fit([(np.frombuffer(r["features"], dtype=np.uint16), r["quality"]) for r in rows])
 
@@ -126,4 +126,4 @@ def score_documents(documents: DataFrame, model: QualityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())],
                                              names=[*batch.schema.names, "quality_score"])
 
-    return documents.mapInArrow(score, extended_schema(documents, "quality_score double"))
+    return map_texts(documents, score, extended_schema(documents, "quality_score double"))

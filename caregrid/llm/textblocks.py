@@ -50,7 +50,8 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
 
     A single longer text forms a block of its own.
     """
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = column.cast(pa.large_string())
+    column = pc.fill_null(column, "") if column.null_count else column
     if not len(column):
         return
     _, bounds, content = column.buffers()
