@@ -10,8 +10,9 @@
 4. Groups are the connected components of the confirmed links.
 
 Within a band only pairs with one leading member are tried at first.  Further
-pairs are tried only between nodes that are still in different groups, so the
-work does not grow with the square of a group that hangs together.  A pair at a
+pairs are tried only between nodes that are still in different groups, and in
+crowded bands only if they share rare shingles, so the work does not grow with
+the square of a group's size.  A pair at a
 similarity of 0.75 shares none of the 32 bands with a probability of 5e-6.
 """
 
@@ -19,9 +20,9 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from .frames import stored, with_ids
+from .frames import map_texts, stored, with_ids
 from .textblocks import mix, shingle_sets, text_blocks
 
 SHINGLE_WORDS = 5
@@ -30,6 +31,8 @@ REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 11
 #: Chance that two unrelated minima agree in leading zeros and mantissa.
 CHANCE = 2.0 ** -MANTISSA_BITS / 3
+#: Members of a band from which its texts are compared by their rarest shingles instead of one by one.
+CROWD = 50
 #: Five standard deviations of the estimate at a similarity of 0.75.
 SLACK = 0.19
 
@@ -76,8 +79,9 @@ def sketches(documents: DataFrame) -> DataFrame:
                      pa.ListArray.from_arrays(np.arange(0, bands.size + 1, BANDS, dtype=np.int32), bands.ravel())],
                     names=["doc_id", "n_shingles", "set_a", "set_b", "sketch"])
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>")
+    return map_texts(
+        documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), sketch,
+        "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>")
 
 
 def estimated_similarity(a: str, b: str) -> Column:
@@ -91,10 +95,8 @@ def _similar_size(a: str, b: str, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets overlap by at least ``percent`` of their union."""
-    pairs = stored(pairs, "pairs")
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-ids")
+def _shingle_sets(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """id and shingles, the full set, of the documents in ``ids`` (distinct doc_id, a stored table)."""
 
     def shingles(batches):
         for batch in batches:
@@ -106,8 +108,14 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFram
                      pa.ListArray.from_arrays(bounds, np.concatenate(sets).view(np.int64))],
                     names=["id", "shingles"])
 
-    sets = stored(with_ids(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ids)
-                  .mapInArrow(shingles, "id long, shingles array<long>"), "shingle-sets")
+    wanted = with_ids(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ids)
+    return stored(map_texts(wanted, shingles, "id long, shingles array<long>"), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets overlap by at least ``percent`` of their union."""
+    pairs = stored(pairs, "pairs")
+    sets = _shingle_sets(documents, stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "pair-ids"))
     both = (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
             .select("a", "b", F.size(F.array_intersect("of_a", "of_b")).alias("common"),
                     (F.size("of_a") + F.size("of_b")).alias("total")))
@@ -115,6 +123,28 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFram
                   .select("a", "b"), "links")
 
 
+def _pairs_by_rare_shingles(nodes: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of ``nodes`` (node, component) in different groups that can reach ``percent``.
+
+    Two sets that overlap so far must share one of the rarest ``100 - percent`` percent (and one more) of the
+    shingles of each.  Copies of one text with many changes of their own have only their own shingles there.
+    """
+    sets = _shingle_sets(documents, stored(nodes.select(F.col("node").alias("doc_id")).distinct(), "crowd-ids"))
+    single = sets.select(F.col("id").alias("node"), F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counted = single.withColumn("texts", F.count("*").over(Window.partitionBy("shingle")))
+    rarest_first = Window.partitionBy("node").orderBy("texts", "shingle")
+    rare = (counted.withColumn("place", F.row_number().over(rarest_first))
+            .where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("texts") > 1)))
+    rare = stored(rare.join(nodes.distinct(), "node").select(
+        "shingle", "node", "component", "n", (F.col("n") - F.col("place") + 1).alias("left")), "rare-shingles")
+    left, right = (rare.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "n", "left"))) for side in "ab")
+    # From the first shingle that two sets share, so many are left to share at most.
+    enough = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_a") + F.col("n_b"))
+    return (left.join(right, "shingle")
+            .where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & enough)
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+
+
 def components(links: DataFrame) -> DataFrame:
     """node, component: the smallest id that each node of the links (a, b) reaches.
 
@@ -181,23 +211,30 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         grouped = bands.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         mixed = (grouped.groupBy("band", "registers")
                  .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-                 .where("members > 2 and low < high").select("band", "registers"))
+                 .where("members > 2 and low < high").select("band", "registers", "members"))
         return stored(grouped.join(mixed, ["band", "registers"]), "unsettled")
 
-    # Another leader in every band settles most of what the first one left open.
-    other = F.min_by(F.struct("node", "n"), F.xxhash64("node", "band"))
-    links = stored(links.union(_confirmed(promising(_led_pairs(unsettled(), other)), documents, percent)), "links")
-    groups = components(links)
-
-    # The rest is tried pair by pair, between groups only.
-    rest = unsettled().join(nodes.select("node", "sketch"), "node")
-    left, right = (rest.select("band", "registers", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "component", "sketch")))
+    rest = unsettled()
+    if not rest.where(F.col("members") > CROWD).isEmpty():
+        # Other leaders, one for each band, bring most of a crowd together.
+        leader = F.min_by(F.struct("node", "n"), F.xxhash64("node", "band"))
+        links = links.union(_confirmed(promising(_led_pairs(rest.where(F.col("members") > CROWD), leader)), documents, percent))
+        groups = components(links)
+        rest = unsettled()
+
+    # What is left is tried between groups only.
+    few = rest.where(F.col("members") <= CROWD).join(nodes.select("node", "sketch"), "node")
+    left, right = (few.select("band", "registers", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "component", "sketch")))
                    for side in "ab")
     pairs = left.join(right, ["band", "registers"]).where(
         (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
         & _similar_size("n_a", "n_b", percent)
         & (estimated_similarity("sketch_a", "sketch_b") >= percent / 100 - SLACK))
-    more = _confirmed(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), documents, percent)
+    pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    crowd = rest.where(F.col("members") > CROWD).select("node", "component").distinct()
+    if not crowd.isEmpty():
+        pairs = pairs.union(_pairs_by_rare_shingles(crowd, documents, percent)).distinct()
+    more = _confirmed(pairs, documents, percent)
     groups = components(links.union(more)) if not more.isEmpty() else groups
 
     linked = members.join(groups, "node", "left").select(
