@@ -57,14 +57,24 @@ def json_distinct_count(c) -> Column:
             .otherwise(F.lit(0)).cast("int"))
 
 
+def whole_json(c) -> Column:
+    """The text as a one-element VARIANT array if all of it is one JSON value, else NULL.
+
+    The parser stops after the first value, so the text is read as the only
+    element of an array, and brackets must close where the text ends.
+    """
+    c = col_(c)
+    listed = F.call_function("try_parse_json", F.concat(F.lit("["), c, F.lit("]")))
+    alone = F.size(F.call_function("try_variant_get", listed, F.lit("$"), F.lit("array<variant>"))) == 1
+    closed = (F.when(F.ltrim(c).startswith("["), c.rlike(_WHOLE_ARRAY))
+              .when(F.ltrim(c).startswith("{"), c.rlike(_WHOLE_OBJECT))
+              .otherwise(~c.contains("]") | F.ltrim(c).startswith('"')))
+    return F.when(alone & closed, listed)
+
+
 def is_valid_json(c) -> Column:
     """True when the text is one complete JSON value."""
-    c = col_(c)
-    v = F.call_function("try_parse_json", c)
-    bracketed_ok = (F.when(F.ltrim(c).startswith("["), c.rlike(_WHOLE_ARRAY))
-                    .when(F.ltrim(c).startswith("{"), c.rlike(_WHOLE_OBJECT))
-                    .otherwise(F.lit(True)))
-    return v.isNotNull() & bracketed_ok
+    return whole_json(c).isNotNull()
 
 
 def tolerant_list(c) -> Column:

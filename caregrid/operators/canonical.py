@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.flags import ATTRIBUTE_LABELS, ATTRIBUTE_NEEDLES, attribute_flags, languages
+from ..functions.flags import ATTRIBUTE_NEEDLES, attribute_flags, flag_label, languages
 from ..functions.text import non_empty, or_default, tolerant_list
 
 LIST_SOURCES = [("specialties", "specialties"), ("capability", "services"), ("procedure", "procedures"),
@@ -88,7 +88,7 @@ def facility_attribute_flags(gold: DataFrame) -> DataFrame:
 
 def attribute_labels(flags: DataFrame) -> DataFrame:
     """One readable line of true attributes, then the spoken languages."""
-    labels = F.filter(F.array(*[F.when(F.col(n), F.lit(lbl)) for n, lbl in ATTRIBUTE_LABELS]),
+    labels = F.filter(F.array(*[F.when(F.col(n), F.lit(flag_label(n))) for n, _ in ATTRIBUTE_NEEDLES]),
                       lambda x: x.isNotNull())
     langs = F.when(F.size("languages") > 0, F.concat(F.lit("Languages: "), F.array_join("languages", ", ")))
     parts = F.concat(labels, F.filter(F.array(langs), lambda x: x.isNotNull()))

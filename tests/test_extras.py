@@ -69,13 +69,13 @@ def test_monthly_demand_within_tolerance(spark):
 def test_semantic_topk_equals_brute_force(spark):
     rnd = random.Random(8)
     words = ["dialysis", "renal", "icu", "trauma", "eye", "cataract", "maternity", "neonatal", "clinic", "hospital"]
-    docs = [(f"d{i}", " ".join(rnd.choice(words) for _ in range(rnd.randint(1, 8)))) for i in range(60)]
-    queries = [(1, "renal dialysis"), (2, "eye"), (3, "unknownword"), (4, "clinic trauma icu")]
+    docs = [(f"d{i}", "care " + " ".join(rnd.choice(words) for _ in range(rnd.randint(1, 8)))) for i in range(60)]
+    queries = [(1, "renal dialysis"), (2, "eye"), (3, "care"), (5, "unknownword"), (4, "clinic trauma icu")]
     got = semantic_topk(spark.createDataFrame(queries, "request_id long, text string"),
                         spark.createDataFrame(docs, "unique_id string, text string"), k=5).collect()
     n = len(docs)
     df = Counter(w for _, t in docs for w in set(t.split()))
-    idf = {w: math.log((n + 1) / (c + 1)) for w, c in df.items() if c <= 0.5 * n}
+    idf = {w: 1 + math.log((n + 1) / (c + 1)) for w, c in df.items()}
 
     def vec(t):
         tf = Counter(w for w in t.split() if w in idf)

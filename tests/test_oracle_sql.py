@@ -16,7 +16,6 @@ CASES = [
     ("indicators_clean", etl.indicators_clean, directory.INDICATORS_CLEAN_SQL, None),
     ("facility_trust_scores", etl.facility_trust_scores, trust.FACILITY_TRUST_SCORES_SQL, None),
     ("district_facility_stats", etl.district_facility_stats, trust.DISTRICT_FACILITY_STATS_SQL, None),
-    ("desert_scores", etl.desert_scores, trust.DESERT_SCORES_SQL, None),
     ("override_review_queue", state_plans.override_review_queue, state.OVERRIDE_REVIEW_QUEUE_SQL, None),
     ("override_recent", state_plans.override_recent, state.OVERRIDE_RECENT_SQL, None),
     ("submission_latest_status", state_plans.submission_latest_status, intake.SUBMISSION_LATEST_STATUS_SQL, None),

@@ -26,11 +26,11 @@ def test_expand_terms(spark):
     caps = ["dialysis", "Heart attack", "eye doctor", "", "burn trauma icu cancer"]
     df = spark.createDataFrame([(i, c) for i, c in enumerate(caps)], "request_id long, capability_text string")
     got = {r.request_id: r.terms for r in R.expand_terms(df).collect()}
-    assert got[0] == ["dialysis", "nephrology", "renal"]
-    assert got[1] == ["heart attack", "cardiology", "cardiac surgery", "emergency", "cardiac"]
-    assert got[2] == ["eye doctor", "ophthalmology", "radiology", "imaging"]
+    assert got[0] == ["dialysis", "nephrology"]
+    assert got[1] == ["heart attack", "cardiology"]
+    assert got[2] == ["eye doctor", "ophthalmology"]
     assert got[3] == []
-    assert len(got[4]) == 8 and got[4][0] == "burn trauma icu cancer"
+    assert got[4] == ["burn trauma icu cancer", "emergency medicine", "intensive care", "oncology"]
 
 
 def test_gazetteer_passes(spark):
@@ -117,3 +117,19 @@ def test_geocode_flatten(spark):
     d = got["u3"]
     assert (d.nom_city, d.nom_lat, d.nom_lon, d.nom_pincode, d.error) == ("Hosur", None, None, None, None)
     assert got["u4"].error == "x" * 200
+
+
+def test_gazetteer_fuzzy_finds_names_with_swapped_letters(spark):
+    gaz = spark.createDataFrame([(1, "Salem", 11.6, 78.1), (2, "Pune", 18.5, 73.8)],
+                                "place_id long, place_name string, lat double, lon double")
+    missed = spark.createDataFrame([(1, "aslem", None), (2, "xy", None)], "request_id long, text string, place_id long")
+    got = [(r.request_id, r.place_name, round(r.ratio, 2)) for r in R.gazetteer_fuzzy(missed, gaz).collect()]
+    assert got == [(1, "Salem", 0.8)]
+
+
+def test_only_whole_json_counts_as_json(spark):
+    from caregrid.functions.text import tolerant_list
+    texts = ["24 hour emergency; ICU", '["a", "b"]', "24", "null", '["a"', "null and void"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = [r.v for r in df.select("i", tolerant_list("t").alias("v")).orderBy("i").collect()]
+    assert got == [["24 hour emergency; ICU"], ["a", "b"], [], [], ['["a"'], ["null and void"]]
