@@ -33,6 +33,8 @@ MANTISSA_BITS = 11
 CHANCE = 2.0 ** -MANTISSA_BITS / 3
 #: Members of a band from which its texts are compared by their rarest shingles instead of one by one.
 CROWD = 50
+#: Shingle counts that order a crowd's shingles are kept in 2**22 buckets (16 MB), whatever the input's size.
+FREQUENCY_BITS = 22
 #: Five standard deviations of the estimate at a similarity of 0.75.
 SLACK = 0.19
 
@@ -123,20 +125,54 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFram
                   .select("a", "b"), "links")
 
 
+def _buckets(shingles: np.ndarray) -> np.ndarray:
+    return shingles.view(np.uint64) >> np.uint64(64 - FREQUENCY_BITS)
+
+
+def _frequencies(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all ``sets`` fall into each of 2**FREQUENCY_BITS buckets."""
+
+    def count(batches):
+        total = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
+        for batch in batches:
+            np.add.at(total, _buckets(batch["shingles"].flatten().to_numpy()), 1)
+        used = np.flatnonzero(total)
+        for at in range(0, len(used), 1 << 16):
+            part = used[at:at + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(total[part])], names=["bucket", "n"])
+
+    counts = map_texts(sets.select("shingles"), count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(1 << FREQUENCY_BITS, dtype=np.uint32)
+    table[counts["bucket"].to_numpy()] = np.minimum(counts["n"].to_numpy(), 2**32 - 1)
+    return table
+
+
 def _pairs_by_rare_shingles(nodes: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """All pairs (a, b) of ``nodes`` (node, component) in different groups that can reach ``percent``.
 
-    Two sets that overlap so far must share one of the rarest ``100 - percent`` percent (and one more) of the
-    shingles of each.  Copies of one text with many changes of their own have only their own shingles there.
+    Two sets that overlap so far must share one of the first ``100 - percent`` percent (and one more) of the
+    shingles of each, in any order that both follow.  Here the rarest come first, by a table of counts whose
+    size is fixed.  Copies of one text with many changes of their own have only their own shingles there.
     """
     sets = _shingle_sets(documents, stored(nodes.select(F.col("node").alias("doc_id")).distinct(), "crowd-ids"))
-    single = sets.select(F.col("id").alias("node"), F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    counted = single.withColumn("texts", F.count("*").over(Window.partitionBy("shingle")))
-    rarest_first = Window.partitionBy("node").orderBy("texts", "shingle")
-    rare = (counted.withColumn("place", F.row_number().over(rarest_first))
-            .where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("texts") > 1)))
-    rare = stored(rare.join(nodes.distinct(), "node").select(
-        "shingle", "node", "component", "n", (F.col("n") - F.col("place") + 1).alias("left")), "rare-shingles")
+    shared = documents.sparkSession.sparkContext.broadcast(_frequencies(sets))
+
+    def rarest(batches):
+        table = shared.value
+        for batch in batches:
+            for node, shingles in zip(batch["id"].to_pylist(), batch["shingles"]):
+                own = shingles.values.to_numpy()
+                texts = table[_buckets(own)]
+                first = np.lexsort((own, texts))[:len(own) + (-len(own) * percent // 100) + 1]
+                left = len(own) - np.arange(len(first))
+                common = texts[first] > 1
+                size = int(common.sum())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own[first][common]), pa.array(np.full(size, node)), pa.array(np.full(size, len(own))),
+                     pa.array(left[common])], names=["shingle", "node", "n", "left"])
+
+    rare = map_texts(sets, rarest, "shingle long, node long, n long, left long")
+    rare = stored(rare.join(nodes.distinct(), "node"), "rare-shingles")
     left, right = (rare.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "n", "left"))) for side in "ab")
     # From the first shingle that two sets share, so many are left to share at most.
     enough = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_a") + F.col("n_b"))
