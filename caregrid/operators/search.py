@@ -72,7 +72,7 @@ def text_matches(req: DataFrame, lst: DataFrame, persist=None) -> DataFrame:
     persist = persist or (lambda df: df)
     pats = req.filter(F.col("q") != "").select("ql").distinct()
     docs = lst.select("unique_id", document_text(*[c for c, _ in TEXT_WEIGHTS]).alias("_doc"))
-    cands = substring_candidates(pats, "ql", persist(postings(docs, "unique_id", "_doc")), "unique_id")
+    cands = substring_candidates(pats, "ql", persist(postings(docs, "unique_id", "_doc", pats, "ql")), "unique_id")
     return (cands.join(lst, on="unique_id", how="inner")
             .withColumn("text_score", substring_score())
             .filter(F.col("text_score") > 0)
@@ -191,15 +191,15 @@ def topk_substring(req: DataFrame, lst: DataFrame, persist=None) -> DataFrame:
     """Per request the k best listings by rank_score desc, distance asc (nulls
     last), trust_rank desc, unique_id asc; rank numbers them 1..k.
 
-    ``row_number() <= k`` over the request partition lets Spark keep only the
-    best rows per partition before the final sort.
+    No k exceeds ``MAX_K``; that constant bound lets Spark keep only the best rows
+    of each request before the shuffle.
     """
     pairs = candidate_pairs(req, lst, persist).withColumn("rank_score", rank_score())
     w = Window.partitionBy("request_id").orderBy(
         F.desc("rank_score"), F.asc_nulls_last("distance_km"), F.desc("trust_rank"), F.asc("unique_id"))
     ranked = (pairs.join(req.select("request_id", "k"), on="request_id")
               .withColumn("rank", F.row_number().over(w))
-              .filter(F.col("rank") <= F.col("k"))
+              .filter((F.col("rank") <= MAX_K) & (F.col("rank") <= F.col("k")))
               .select("request_id", "unique_id", "text_score", "distance_km", "rank_score",
                       F.col("rank").cast("int"), "trust_rank"))
     out = ranked.unionByName(_global_trust_topk(req, lst))

@@ -5,8 +5,7 @@ of the document starts at least one indexed trigram.  Then:
 
 * a pattern of 3+ characters can only occur in documents holding every one of
   its trigrams, so it is joined with the postings of just its rarest trigram;
-* a pattern of 1-2 characters occurs exactly in documents holding a trigram
-  that starts with it.
+* a pattern of 1-2 characters is itself a key of the index.
 
 The candidate pairs are a superset of the true matches; callers verify them
 with an exact ``instr``.  Every step is an equi-join or an aggregation, so
@@ -35,10 +34,24 @@ def document_text(*cols) -> F.Column:
     return F.concat_ws(SEP, *[F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit("")) for c in cols])
 
 
-def postings(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """(gram, doc_id) for every distinct trigram of each document."""
-    t = F.concat(F.col(text), F.lit(SEP + SEP))
-    return docs.select(F.col(doc_id), F.explode(_grams_of(t)).alias("gram"))
+def _pattern_keys(pattern: str) -> F.Column:
+    """The index keys that decide where a pattern may occur."""
+    return F.when(F.length(pattern) >= 3, _grams_of(F.col(pattern))).otherwise(F.array(pattern))
+
+
+def postings(docs: DataFrame, doc_id: str, text: str, patterns: DataFrame | None = None,
+             pattern: str | None = None) -> DataFrame:
+    """(gram, doc_id) for every distinct run of one to three characters of each document.
+
+    With ``patterns`` given, only runs that one of them looks up are kept.
+    """
+    grams = docs.select(F.col(doc_id), _grams_of(F.concat(F.col(text), F.lit(SEP + SEP))).alias("_grams"))
+    starts = [F.transform("_grams", lambda g, n=n: F.substring(g, 1, n)) for n in (1, 2)]
+    posts = grams.select(doc_id, F.explode(F.array_distinct(F.concat("_grams", *starts))).alias("gram"))
+    if patterns is None:
+        return posts
+    wanted = patterns.select(F.explode(_pattern_keys(pattern)).alias("gram")).distinct()
+    return posts.join(wanted, on="gram", how="left_semi").select(doc_id, "gram")
 
 
 def substring_candidates(patterns: DataFrame, pattern: str, posts: DataFrame, doc_id: str) -> DataFrame:
@@ -60,10 +73,5 @@ def substring_candidates(patterns: DataFrame, pattern: str, posts: DataFrame, do
               .select("_p", F.col("_m.gram").alias("gram")))
     long_c = rarest.join(posts, on="gram", how="inner").select("_p", doc_id)
 
-    short_c = None
-    for n in (1, 2):
-        sp = p.filter(F.length("_p") == n)
-        keys = posts.select(doc_id, F.col("gram").substr(1, n).alias("_p")).distinct()
-        c = sp.join(keys, on="_p", how="inner").select("_p", doc_id)
-        short_c = c if short_c is None else short_c.unionByName(c)
+    short_c = p.filter(F.length("_p") < 3).join(posts.withColumnRenamed("gram", "_p"), on="_p").select("_p", doc_id)
     return long_c.unionByName(short_c).withColumnRenamed("_p", pattern)

@@ -38,7 +38,7 @@ def radius_join(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = SearchContext(spark, data_dir)
     origins = ctx.requests.filter(F.col("o_lat").isNotNull() & (F.col("radius_km") > 0)).select(
         "request_id", "o_lat", "o_lng", "radius_km")
-    pairs = spatial.radius_join(origins, ctx.gold.select("unique_id", "latitude", "longitude"))
+    pairs = spatial.radius_join(origins, Lakehouse(spark, data_dir).gold.select("unique_id", "latitude", "longitude"))
     return spatial.with_distance_label(pairs)
 
 
