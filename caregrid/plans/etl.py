@@ -1,25 +1,29 @@
-"""Silver and gold ETL jobs, one function of (spark, data_dir) per published view."""
+"""Silver and gold ETL jobs, one function of (spark, data_dir) per view.
+
+Jobs that own a table publish its next version and return what they wrote.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning, gold
+from ..sources.tables import published
 from .lakehouse import Lakehouse
 
 
 def facilities_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver listings (gated, scrubbed, counted, flagged)."""
-    return Lakehouse(spark, data_dir).clean.select(*cleaning.CLEAN_PROJECTION)
+    return published(Lakehouse(spark, data_dir).clean, spark, "facilities_clean").select(*cleaning.CLEAN_PROJECTION)
 
 
 def quality_gate_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine report of raw rows the silver gate drops, with every failed rule."""
-    return cleaning.quality_gate_rejects(Lakehouse(spark, data_dir).raw.facilities)
+    return published(cleaning.quality_gate_rejects(Lakehouse(spark, data_dir).raw.facilities), spark, "facilities_quarantine")
 
 
 def pincode_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Lakehouse(spark, data_dir).pincode_deduped
+    return published(Lakehouse(spark, data_dir).pincode_deduped, spark, "pincode_deduped")
 
 
 def pincode_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +35,7 @@ def indicators_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capability_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Lakehouse(spark, data_dir).capability_index
+    return published(Lakehouse(spark, data_dir).capability_index, spark, "capability_index")
 
 
 def specialty_facets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +43,7 @@ def specialty_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facility_trust_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Lakehouse(spark, data_dir).trust
+    return published(Lakehouse(spark, data_dir).trust, spark, "facility_trust_scores")
 
 
 def district_facility_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def district_facility_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def desert_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Lakehouse(spark, data_dir).desert
+    return published(Lakehouse(spark, data_dir).desert, spark, "desert_scores")
 
 
 def gold_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +79,15 @@ def pincode_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facilities_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Lakehouse(spark, data_dir).gold.select(*gold.GOLD_PROJECTION)
+    return published(Lakehouse(spark, data_dir).gold, spark, "facilities_gold").select(*gold.GOLD_PROJECTION)
 
 
 def facility_geo_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     lh = Lakehouse(spark, data_dir)
-    return gold.facility_geo_audit(lh.clean, lh.lookup, lh.gold)
+    return published(gold.facility_geo_audit(lh.clean, lh.lookup, lh.gold), spark, "facility_geo_audit")
 
 
 def facilities_vs_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.facilities_vs_source(Lakehouse(spark, data_dir).gold)
+    listings = Lakehouse(spark, data_dir).gold
+    table = published(gold.facilities_vs_source(listings, full=True), spark, "facilities_vs_source")
+    return table.select(*gold.facilities_vs_source(listings).columns)

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import refine as RF
-from ..sources.tables import publish
+from ..sources.tables import publish, published
 from .lakehouse import Lakehouse
 
 
@@ -30,8 +30,13 @@ def refine_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geo_refine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per refined candidate: our pincode, the reply's postcode, agreement and confidences."""
-    return RefineContext(spark, data_dir).refined.select(
+    """Per refined candidate: our pincode, the reply's postcode, agreement and confidences.
+
+    Publishes the refinement table.
+    """
+    refined = RefineContext(spark, data_dir).refined
+    publish(refined.select(*RF.REFINEMENT_TABLE_COLUMNS), spark, "facility_pincode_nominatim")
+    return refined.select(
         "unique_id", "our_pincode", "nom_pincode", "agrees_with_post", "error", "old_confidence", "new_confidence")
 
 
@@ -40,15 +45,6 @@ def geocode_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confidence_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish gold with the confidences that agreeing replies raise."""
     ctx = RefineContext(spark, data_dir)
-    return RF.merge_confidence(ctx.gold, ctx.refined).select("unique_id", "pincode_confidence", "needs_geo_review")
-
-
-def run_geo_refine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The refinement job: write the refinement table, publish gold with merged
-    confidences (agreeing rows only), and return the agreement summary."""
-    ctx = RefineContext(spark, data_dir)
-    refined = ctx.refined
-    publish(refined.select(*RF.REFINEMENT_TABLE_COLUMNS), spark, "facility_pincode_nominatim", root)
-    publish(RF.merge_confidence(ctx.gold, refined), spark, "facilities_gold_refined", root)
-    return RF.agreement_summary(refined)
+    return published(RF.merge_confidence(ctx.gold, ctx.refined), spark, "facilities_gold").select("unique_id", "pincode_confidence", "needs_geo_review")

@@ -92,6 +92,11 @@ def publish(df: DataFrame, spark: SparkSession, name: str, root: str | None = No
     return target
 
 
+def published(df: DataFrame, spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
+    """Publish ``df`` as the next version of table ``name`` and read that version back."""
+    return spark.read.parquet(publish(df, spark, name, root))
+
+
 def latest_version_path(spark: SparkSession, name: str, root: str | None = None) -> str | None:
     base = f"{root.rstrip('/')}/{name}" if root else table_path(spark, name)
     versions = _committed_versions(spark, base)
