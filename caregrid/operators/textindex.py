@@ -46,8 +46,8 @@ def postings(docs: DataFrame, doc_id: str, text: str, patterns: DataFrame | None
     With ``patterns`` given, only runs that one of them looks up are kept.
     """
     grams = docs.select(F.col(doc_id), _grams_of(F.concat(F.col(text), F.lit(SEP + SEP))).alias("_grams"))
-    starts = [F.transform("_grams", lambda g, n=n: F.substring(g, 1, n)) for n in (1, 2)]
-    posts = grams.select(doc_id, F.explode(F.array_distinct(F.concat("_grams", *starts))).alias("gram"))
+    singles, doubles = (F.transform("_grams", start) for start in (lambda g: g.substr(1, 1), lambda g: g.substr(1, 2)))
+    posts = grams.select(doc_id, F.explode(F.array_distinct(F.concat("_grams", singles, doubles))).alias("gram"))
     if patterns is None:
         return posts
     wanted = patterns.select(F.explode(_pattern_keys(pattern)).alias("gram")).distinct()
