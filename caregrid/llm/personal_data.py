@@ -33,7 +33,14 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Looks ahead only, so another number may start within the words that follow one.
+_IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9]))")
+#: Characters of an account number by country.
+_IBAN_LENGTHS = {code[:2]: int(code[2:]) for code in """
+    AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24
+    FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21
+    LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22
+    RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20""".split()}
 _NATIONAL_PHONE = re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])")
 _NAMES = {
     "email": re.compile(r"e-?mail|contact|write to", re.I),
@@ -80,6 +87,23 @@ def _emails(text: str):
             yield found.start() - name, found.end()
 
 
+def _accounts(text: str):
+    """Account numbers that pass their checksum, without the capitals or digits that may follow them.
+
+    Of the places where a number can end, that of its country's length is tried first, then the others from the last.
+    """
+    free = 0
+    for found in _IBAN.finditer(text):
+        if found.start() >= free:
+            ends = [m.start() for m in re.finditer(" |$", found[1])][::-1]
+            codes = sorted(((end, found[1][:end].replace(" ", "")) for end in ends),
+                           key=lambda c: len(c[1]) != _IBAN_LENGTHS.get(c[1][:2]))
+            end = next((end for end, code in codes if len(code) >= 15 and mod97(code)), None)
+            if end:
+                free = found.start() + end
+                yield found.start(), free
+
+
 def _proposals(text: str):
     """(kind, start, end, score before context, clear form)"""
     for start, end in _emails(text):
@@ -96,9 +120,8 @@ def _proposals(text: str):
             yield "phone", *m.span(), 0.7, True
     for m in _NATIONAL_PHONE.finditer(text):
         yield "phone", *m.span(), 0.3, False
-    for m in _IBAN.finditer(text):
-        if mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span(), 0.6, False
+    for start, end in _accounts(text):
+        yield "iban", start, end, 0.6, False
 
 
 def find_spans(text: str) -> list[Span]:

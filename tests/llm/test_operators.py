@@ -95,6 +95,16 @@ def test_personal_data_spans():
     assert find("GB83 WEST 1234 5698 7654 32") == [] and find("1" * 50_000 + "@" * 50_000) == []
 
 
+def test_account_numbers_end_before_the_next_word():
+    # Public test values of account numbers, with made-up words after them.
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"
+    find = lambda text: [text[s.start:s.end] for s in personal_data.find_spans(text) if s.kind == "iban"]
+    for after in (" BIC COBADEFFXXX", " EUR 500", " 500", " A B C D E F", " Bank", ""):
+        assert find(f"IBAN {german}{after}") == [german]
+        assert find(f"IBAN {german.replace(' ', '')}{after}") == [german.replace(" ", "")]
+    assert find(f"{norwegian} {german} {british} AB12 {norwegian}") == [norwegian, german, british, norwegian]
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     rows = [(1, "to a@b.cd 1.2.3.4", "k"), (None, None, None), (2, "", "k")]  # made-up address
     got = personal_data.redact(spark.createDataFrame(rows, "doc_id long, text string, pii_spans string")).collect()
