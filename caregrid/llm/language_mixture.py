@@ -92,10 +92,11 @@ def _shares(likelihood: np.ndarray, begin: np.ndarray, shares: np.ndarray, round
     return shares, np.add.reduceat(total, begin, dtype=np.float64)
 
 
-def mixtures(data: np.ndarray, offsets: np.ndarray, model: LanguageModel, most: int = 3) -> np.ndarray:
+def mixtures(data: np.ndarray, offsets: np.ndarray, model: LanguageModel) -> np.ndarray:
     """The share of each language in each text of a block (texts x languages); zeros for texts without words.
 
-    Sets of up to ``most`` languages are weighed against each other.
+    Starting from all learned languages, the one with the smallest share is left out again and again.  Of these
+    sets the one with the best penalised likelihood is taken, whatever its size.
     """
     starts, begin = word_starts(data, offsets)
     result = np.zeros((len(offsets) - 1, len(model.languages)))
@@ -112,19 +113,20 @@ def mixtures(data: np.ndarray, offsets: np.ndarray, model: LanguageModel, most:
     likelihood = np.exp(scores)
     penalty = 0.5 * np.log(np.maximum(sizes, 2))
     even = np.full((len(full), len(model.languages)), 1 / len(model.languages), dtype=np.float32)
-    shares, bound = _shares(likelihood, begin, even, 6)
+    _, bound = _shares(likelihood, begin, even, 6)
     # No set of languages explains a text better than all of them together.
     mixed = np.flatnonzero(bound - penalty > best)
     if len(mixed):
         likelihood = np.concatenate([likelihood[begin[k]:begin[k] + sizes[k]] for k in mixed])
         begin = np.concatenate([[0], np.cumsum(sizes[mixed])[:-1]])
-        rank = np.argsort(np.argsort(-shares[mixed], axis=1, kind="stable"), axis=1)
         best, penalty = best[mixed], penalty[mixed]
-        for size in range(2, min(len(model.languages), most) + 1):
-            candidate, fitted = _shares(likelihood, begin, (rank < size).astype(np.float32) / size, 20)
+        chosen = np.ones((len(mixed), len(model.languages)), dtype=bool)
+        for size in range(len(model.languages), 1, -1):
+            candidate, fitted = _shares(likelihood, begin, chosen.astype(np.float32) / size, 20)
             better = fitted - penalty * (size - 1) > best
             best[better] = (fitted - penalty * (size - 1))[better]
             result[full[mixed[better]]] = candidate[better]
+            chosen[np.arange(len(mixed)), np.where(chosen, candidate, np.inf).argmin(axis=1)] = False
     return result
 
 
@@ -147,7 +149,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     known = letters[len(names)] and found.any()
                     names.append(learned.languages[int(found.argmax())] if known else UNKNOWN)
                     scores.append(min(float(found.max()), 1.0) if known else 0.0)
-                    shares.append([(learned.languages[k], float(found[k])) for k in np.flatnonzero(found > 0.005)] if known else [])
+                    shares.append([(learned.languages[k], float(found[k])) for k in np.flatnonzero(found)] if known else [])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64()),
                  pa.array(shares, pa.map_(pa.string(), pa.float64()))],

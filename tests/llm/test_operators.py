@@ -232,3 +232,19 @@ def test_models_on_labelled_documents(spark, data_root):
     assert told.where("lang = lang_pred").count() >= 0.95 * told.count()
     odd = spark.createDataFrame([(1, None), (2, "12 !"), (3, "")], "doc_id long, text string")
     assert [r.lang_pred for r in language_mixture.identify(odd, learned).collect()] == ["und"] * 3
+
+
+def test_a_text_can_mix_all_learned_languages(spark):
+    # Made-up languages with letters of their own.
+    rnd = random.Random(3)
+    letters = {"aa": "abcde", "bb": "fghij", "cc": "klmno", "dd": "pqrst", "ee": "uvwxy"}
+    speak = lambda lang, count: " ".join("".join(rnd.choices(letters[lang], k=6)) for _ in range(count))
+    learned = language_mixture.train(spark.createDataFrame(
+        [(i, speak(lang, 300), lang) for i, lang in enumerate(sorted(letters) * 5)], "doc_id long, text string, lang string"))
+    mixed = [dict(zip(sorted(letters), counts)) for counts in ([40, 30, 20, 10, 0], [10, 20, 30, 40, 50], [2000, 900, 0, 90, 8], [50, 0, 0, 0, 0])]
+    texts = [(i, " ".join(speak(lang, n) for lang, n in counts.items() if n)) for i, counts in enumerate(mixed)]
+    got = language_mixture.identify(spark.createDataFrame(texts, "doc_id long, text string"), learned).orderBy("doc_id").collect()
+    for counts, r in zip(mixed, got):
+        total = sum(counts.values())
+        assert r.lang_shares == pytest.approx({lang: n / total for lang, n in counts.items() if n}, abs=0.01)
+        assert r.lang_pred == max(counts, key=counts.get) and r.lang_score == pytest.approx(max(counts.values()) / total, abs=0.01)
