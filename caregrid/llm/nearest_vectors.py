@@ -3,8 +3,9 @@
 Every tree halves the space again and again by a plane between two random
 points, at the median of a sample.  All vectors are filed in one leaf of each
 tree.  A query walks all trees together: a shared priority queue always opens
-the branch that lies nearest to it, until ``leaves`` leaves are found.  The
-vectors filed there are ranked by their exact inner product.
+the branch that lies nearest to it, until ``leaves`` leaves are found and those
+of one tree hold enough vectors for a full answer.  The vectors filed there are
+ranked by their exact inner product.
 
 Queries and vectors meet leaf by leaf, so no task holds more than one block of
 one leaf, and only the best ``k`` of each block travel on.
@@ -44,12 +45,17 @@ class Forest:
             node = 2 * node + 1 + side
         return node
 
-    def search(self, query: np.ndarray, leaves: int) -> list[tuple[int, int]]:
-        """(tree, leaf) of the leaves nearest to a query, over all trees."""
+    def search(self, query: np.ndarray, leaves: int, filed: np.ndarray, least: int) -> list[tuple[int, int]]:
+        """(tree, leaf) of the leaves nearest to a query, over all trees.
+
+        There are ``leaves`` of them, or more until those of one tree hold ``least`` vectors; ``filed`` has the
+        number of vectors in each node (trees x nodes).
+        """
         margins = self.normals @ query - self.offsets
         queue = [(0.0, tree, 0) for tree in range(len(self.offsets))]
         found = []
-        while queue and len(found) < leaves:
+        held = np.zeros(len(self.offsets), dtype=np.int64)
+        while queue and (len(found) < leaves or held.max() < least):
             distance, tree, node = heapq.heappop(queue)
             while node < self.first_leaf:
                 margin = margins[tree, node]
@@ -57,6 +63,7 @@ class Forest:
                 heapq.heappush(queue, (max(distance, abs(float(margin))), tree, 2 * node + 2 - right))
                 node = 2 * node + 1 + right
             found.append((tree, node))
+            held[tree] += filed[tree, node]
         return found
 
 
@@ -103,6 +110,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 10,
     and rows that repeat one count once.  Null ids and vectors that are not ``usable`` take no part.  All other
     vectors must have the same length.
 
+    Every query gets ``k`` rows, or all other vectors if there are fewer.
+
     More ``leaves`` find more of the true neighbours and cost more.  The default suits vectors without any
     clusters; clustered ones need far fewer, and deeper trees.
     """
@@ -116,6 +125,20 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 10,
     shared = vectors.sparkSession.sparkContext.broadcast(grow(_matrix(sample), trees, depth))
     blocks = -(-rows.count() // (BLOCK_ROWS * 2**depth))
 
+    def place(batches):
+        for batch in batches:
+            if len(batch):
+                points = _matrix(batch["embedding"])
+                cells = np.stack([shared.value.leaf_of(points, tree) * trees + tree for tree in range(trees)], axis=1)
+                yield pa.RecordBatch.from_arrays([batch["vec_id"], pa.array(list(cells), pa.list_(pa.int64()))], names=["vec_id", "cells"])
+
+    # Rows that repeat a vec_id count once, in the leaves of one of them.
+    places = rows.select("vec_id", "embedding").mapInArrow(place, "vec_id long, cells array<long>").groupBy("vec_id").agg(F.min("cells").alias("cells"))
+    filled = np.zeros((trees, 2 ** (depth + 1) - 1), dtype=np.int64)
+    for cell, n in places.select(F.explode("cells").alias("cell")).groupBy("cell").count().collect():
+        filled[cell % trees, cell // trees] = n
+    least = min(k + 1, int(filled[0].sum()))  # the query itself is filed too
+
     def file(batches):
         for batch in batches:
             if len(batch):
@@ -128,7 +151,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, trees: int = 10,
     def visit(batches):
         for batch in batches:
             for row, query in enumerate(_matrix(batch["embedding"]) if len(batch) else ()):
-                cells = [leaf * trees + tree for tree, leaf in shared.value.search(query, leaves)]
+                cells = [leaf * trees + tree for tree, leaf in shared.value.search(query, leaves, filled, least)]
                 yield pa.RecordBatch.from_arrays(
                     [batch[c].take(pa.array([row] * len(cells))) for c in ("vec_id", "embedding")] + [pa.array(cells, pa.int64())],
                     names=["vec_id", "embedding", "cell"])

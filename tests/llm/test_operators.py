@@ -220,6 +220,16 @@ def test_nearest_vectors_find_most_true_neighbours(spark):
     assert len(got) == 30 and found >= 0.9 * 600
 
 
+def test_few_vectors_are_all_found(spark):
+    random_ = np.random.default_rng(6)
+    for count in (1, 10, 23):
+        rows = [(i, v.tolist()) for i, v in enumerate(random_.normal(size=(count, 16)))]
+        got = defaultdict(set)
+        for r in nearest_vectors.nearest(spark.createDataFrame(rows + rows[:5] * 9, "vec_id long, embedding array<double>"), F.lit(True)).collect():
+            got[r.query_id].add(r.vec_id)
+        assert [len(got[q] - {q}) for q in range(count)] == [min(20, count - 1)] * count
+
+
 def test_models_on_labelled_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
