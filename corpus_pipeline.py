@@ -26,13 +26,20 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, that with the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays.  A document without an id goes by a hash of its text.
+    Of rows that repeat a doc_id and its text one stays.  A document without an id goes by a hash of its text, and
+    different texts that share a doc_id go by a hash of both.  Rows with neither id nor text stay as they are.
     """
-    named = docs.withColumnRenamed("doc_id", "own_id").withColumn("doc_id", F.coalesce("own_id", F.xxhash64("text")))
+    empty = F.col("doc_id").isNull() & F.col("text").isNull()
+    text_hash = F.xxhash64("text")
+    shared = stored(docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text_hash).alias("low"), F.max(text_hash).alias("high"))
+                    .where("low <> high").select(F.col("doc_id").alias("own_id"), F.lit(True).alias("shared")), "shared-ids")
+    named = docs.where(~empty).withColumnRenamed("doc_id", "own_id").join(shared, "own_id", "left").withColumn(
+        "doc_id", F.when(F.col("shared"), F.xxhash64("own_id", "text")).otherwise(F.coalesce("own_id", text_hash))).drop("shared")
     kept = stored(near_duplicates.near_duplicates(named).where("kept").groupBy("doc_id").count(), "kept")
     once = with_ids(named, stored(kept.where("count = 1").select("doc_id"), "kept-once"))
     repeated = with_ids(named, stored(kept.where("count > 1").select("doc_id"), "kept-repeated")).dropDuplicates(["doc_id"])
-    return once.unionByName(repeated).drop("doc_id").withColumnRenamed("own_id", "doc_id").select(*docs.columns)
+    distinct = once.unionByName(repeated).drop("doc_id").withColumnRenamed("own_id", "doc_id").select(*docs.columns)
+    return distinct.union(docs.where(empty))
 
 
 def private_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

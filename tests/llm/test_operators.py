@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from caregrid.llm import (chat_format, language_mixture, near_duplicates, nearest_vectors, packing, personal_data,
                           quality_classifier, quality_rules, source_mixing, url_filter)
 
@@ -258,3 +259,13 @@ def test_a_text_can_mix_all_learned_languages(spark):
         total = sum(counts.values())
         assert r.lang_shares == pytest.approx({lang: n / total for lang, n in counts.items() if n}, abs=0.01)
         assert r.lang_pred == max(counts, key=counts.get) and r.lang_score == pytest.approx(max(counts.values()) / total, abs=0.01)
+
+
+def test_distinct_documents_lose_no_text(spark):
+    # Made-up rows: shared ids, missing ids and texts, and a document whose id is the hash of a missing text.
+    rnd = random.Random(8)
+    a, b, c, d = (words(rnd, 60) for _ in range(4))
+    rows = [(42, a), (None, None), (None, None), (5, b), (5, c), (5, c), (3, b), (4, c), (None, d), (None, d), (6, None), (6, None)]
+    got = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert Counter(r.text for r in got) == {a: 1, b: 1, c: 1, d: 1, None: 3}
+    assert (42, a) in got and (6, None) in got
