@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import (chat_format, language_mixture, near_duplicates, nearest_vectors, packing, personal_data, quality_classifier,
-               quality_rules, source_mixing)
+from . import (chat_format, decontamination, fill_in_middle, language_mixture, near_duplicates, nearest_vectors,
+               packing, personal_data, quality_classifier, quality_rules, source_mixing)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -93,3 +93,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_mixture.train(documents.where(~held_out()))
     return language_mixture.identify(documents.select("doc_id", "text"), model).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages of benchmark items, and of which."""
+    found = decontamination.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document was cut for fill-in-the-middle training, with digests of the example and of the text read back."""
+    made = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored("output", "form"), 256).alias("restored_sha256"))
