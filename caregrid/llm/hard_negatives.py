@@ -171,7 +171,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, ne
     padded = rows.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(dimensions) - F.size("vector"))))
     coded = stored(padded.select("vec_id", "label", "vector", "asks").mapInArrow(
         code, "vec_id long, label long, vector array<double>, asks boolean, codes array<long>, aligned array<double>, missed double"), "coded-vectors")
-    anchors = coded.where("asks").select("vec_id", "label", "vector")
+    anchors = coded.where("asks").select(*(F.col(c).alias(c) for c in ("vec_id", "label", "vector")))  # columns of its own
     filed = coded.drop("asks")
 
     def nearest_of_label(anchor, point, ids, labels, points, low, high):
