@@ -153,6 +153,9 @@ def _pairs_by_rare_shingles(nodes: DataFrame, documents: DataFrame, percent: int
     Two sets that overlap so far must share one of the first ``100 - percent`` percent (and one more) of the
     shingles of each, in any order that both follow.  Here the rarest come first, by a table of counts whose
     size is fixed.  Copies of one text with many changes of their own have only their own shingles there.
+
+    Of two sets in different groups, at least one lies outside the largest group of a shingle that they share.
+    So only those outside meet all others, and a large group of near copies is never paired with itself.
     """
     sets = _shingle_sets(documents, stored(nodes.select(F.col("node").alias("doc_id")).distinct(), "crowd-ids"))
     shared = documents.sparkSession.sparkContext.broadcast(_frequencies(sets))
@@ -173,12 +176,17 @@ def _pairs_by_rare_shingles(nodes: DataFrame, documents: DataFrame, percent: int
 
     rare = map_texts(sets, rarest, "shingle long, node long, n long, left long")
     rare = stored(rare.join(nodes.distinct(), "node"), "rare-shingles")
-    left, right = (rare.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "n", "left"))) for side in "ab")
+    largest = (rare.groupBy("shingle", "component").count().groupBy("shingle")
+               .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("groups"))
+               .where("groups > 1").select("shingle", "largest"))
+    outside = stored(rare.join(largest, "shingle").where("component <> largest"), "outside-shingles")
+    left, right = (side.select("shingle", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "component", "n", "left")))
+                   for name, side in (("a", outside), ("b", rare)))
     # From the first shingle that two sets share, so many are left to share at most.
     enough = (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("n_a") + F.col("n_b"))
     return (left.join(right, "shingle")
-            .where((F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b")) & enough)
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+            .where((F.col("component_a") != F.col("component_b")) & enough)
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
 
 
 def components(links: DataFrame) -> DataFrame:

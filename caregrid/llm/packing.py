@@ -3,7 +3,7 @@
 Documents are laid along a space-filling curve: the hashed word vector of each
 text is projected to three dimensions, and its Hilbert key orders the texts, so
 that similar ones come to share sequences.  The curve is cut into ranges of
-about equally many documents.  Each range is tokenised and filled into
+about equally much text.  Each range is tokenised and filled into
 sequences one after another; a document may run on into the next sequence.
 
 What remains at the end of a range is cut into sequences whose lengths are
@@ -13,6 +13,7 @@ powers of two, so no sequence needs padding.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from array import array
@@ -27,7 +28,7 @@ from .textblocks import text_blocks, word_hashes
 
 #: Stands for the end of a document; every document is followed by it.
 END_OF_DOCUMENT = 1
-RANKS_FILE = "byte_bpe_50k.tiktoken"
+RANKS_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 DIMENSIONS, AXIS_BITS = 3, 10
 #: Documents read to place the borders between ranges; they only balance the ranges.
@@ -84,6 +85,10 @@ class WordTokens(dict):
         with open(os.path.join(folder, RANKS_FILE), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.join(folder, TOKENIZER_FILE), encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        self.added = {content: array("I", [number]).tobytes() for content, number in added.items()}
+        self.any_added = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
 
     def encode(self, text: str) -> bytes:
         return array("I", self.encoding.encode_ordinary(text)).tobytes()
@@ -99,6 +104,15 @@ class WordTokens(dict):
     def text_ids(self, text: str) -> bytes:
         """Ids of a text.
 
+        A marker that the tokenizer file adds to the vocabulary is one token wherever it stands.
+        """
+        if self.any_added is None or not self.any_added.search(text):
+            return self.plain_ids(text)
+        return b"".join([self.added.get(part) or self.plain_ids(part) for part in self.any_added.split(text) if part])
+
+    def plain_ids(self, text: str) -> bytes:
+        """Ids of a text without added markers.
+
         A space starts a token unless white space stands on both sides of it, so words can be encoded one by one.
         """
         if _SPACE_RUN.search(text):
@@ -164,8 +178,8 @@ def pack(documents: DataFrame, tokenizer_folder: str, length: int = 2048) -> Dat
     share = max(1, documents.count() // BORDER_SAMPLE)
     sample = placed(documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0), np.zeros(0, dtype=np.int64))
     steps = [k / ranges for k in range(1, ranges)] or [0.5]
-    borders = sample.agg(F.percentile_approx("curve", steps, 10_000)).head()[0]
-    borders = np.array(sorted(borders or [])[:ranges - 1], dtype=np.int64)
+    borders = sample.agg(F.percentile("curve", steps, F.length("text") + 1)).head()[0]
+    borders = np.array(sorted(borders or [])[:ranges - 1]).astype(np.int64)
 
     def fill(batches):
         words = WordTokens(tokenizer_folder)

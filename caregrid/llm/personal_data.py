@@ -7,7 +7,7 @@ mod-97 checksum, and shorter card numbers and national phone numbers need a
 word nearby that names them.
 
 Offsets are code points, the end exclusive.  Only texts with an ``@`` or at
-least four digits are searched at all.
+least two digits, the fewest of any form, are searched at all.
 """
 
 from __future__ import annotations
@@ -151,7 +151,7 @@ def _searched(column: pa.Array):
     for row, data, offsets in text_blocks(column):
         digits = np.concatenate([[0], np.cumsum((data >= 48) & (data <= 57))])[offsets]
         signs = np.concatenate([[0], np.cumsum(data == ord("@"))])[offsets]
-        for k, worth in enumerate((np.diff(digits) >= 4) | (np.diff(signs) > 0)):
+        for k, worth in enumerate((np.diff(digits) >= 2) | (np.diff(signs) > 0)):
             text = column[row + k].as_py() if worth else None
             yield text, find_spans(text) if worth else []
 

@@ -66,6 +66,8 @@ def test_a_crowd_of_near_copies_equals_brute_force(spark, monkeypatch):
         for k in rnd.sample(range(150), rnd.randrange(9)):
             text[k] = f"own{i}"
         rows.append((i, " ".join(text)))
+    # Outside the crowd, but with many of its shingles.
+    rows += [(100 + i, " ".join(base[:90 + i] + [f"other{i}_{k}" for k in range(60 - i)])) for i in range(0, 60, 4)]
     test_near_duplicates_equal_brute_force(spark, [(*r, None, None, None) for r in rows])
 
 
@@ -183,7 +185,8 @@ def test_packed_tokens_are_the_tokenizers(spark, documents):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     rows = [r[:2] for r in documents if r[0] is not None and r[0] != 125][:-2]
-    rows += [(1000 + k, t) for k, t in enumerate([" a  b   c ", "it's\n \n x", "a \nb", "\u00a0 a\u3000 b", "don't  ", "x\t y"])]
+    rows += [(1000 + k, t) for k, t in enumerate([" a  b   c ", "it's\n \n x", "a \nb", "\u00a0 a\u3000 b", "don't  ", "x\t y", "<|endoftext|>",
+                                                          "a <|endoftext|>  b c<|endoftext|><|endoftext|>", "<|endoftext|> d"])]
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packing.pack(spark.createDataFrame(rows, "doc_id long, text string"), folder, 256).collect():
         pieces[r.doc_id].append(r)
