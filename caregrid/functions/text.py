@@ -10,11 +10,6 @@ NUL = "\u0000"
 # Strict JSON: no single-quoted strings (Spark's reader allows them by default).
 STRICT_JSON = {"allowSingleQuotes": "false"}
 
-# A JSON array must span the whole text (Spark's parser ignores trailing junk).
-_WHOLE_ARRAY = r"(?s)^\s*\[.*\]\s*$"
-_WHOLE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
-
-
 def col_(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -38,7 +33,7 @@ def json_string_array(c) -> Column:
     """Parse text holding a whole JSON array into ARRAY<STRING>; NULL when the text
     is not exactly one JSON array.  Non-string elements come back as JSON text."""
     c = col_(c)
-    return F.when(c.rlike(_WHOLE_ARRAY), F.from_json(c, "array<string>", STRICT_JSON))
+    return F.when(c.rlike(r"^\s*\[") & is_valid_json(c), F.from_json(c, "array<string>", STRICT_JSON))
 
 
 def json_count(c) -> Column:
@@ -58,18 +53,16 @@ def json_distinct_count(c) -> Column:
 
 
 def whole_json(c) -> Column:
-    """The text as a one-element VARIANT array if all of it is one JSON value, else NULL.
+    """The text as the first element of a VARIANT array if all of it is one JSON value, else NULL.
 
-    The parser stops after the first value, so the text is read as the only
-    element of an array, and brackets must close where the text ends.
+    Parsers stop after the first value and ignore the rest.  So a hash of the text follows it in the array: the text is
+    one value only if the array has two elements and the second is that hash.
     """
     c = col_(c)
-    listed = F.call_function("try_parse_json", F.concat(F.lit("["), c, F.lit("]")))
-    alone = F.size(F.call_function("try_variant_get", listed, F.lit("$"), F.lit("array<variant>"))) == 1
-    closed = (F.when(F.ltrim(c).startswith("["), c.rlike(_WHOLE_ARRAY))
-              .when(F.ltrim(c).startswith("{"), c.rlike(_WHOLE_OBJECT))
-              .otherwise(~c.contains("]") | F.ltrim(c).startswith('"')))
-    return F.when(alone & closed, listed)
+    seal = F.xxhash64(c)
+    listed = F.call_function("try_parse_json", F.concat(F.lit("["), c, F.lit(","), seal, F.lit("]")))
+    size = F.size(F.call_function("try_variant_get", listed, F.lit("$"), F.lit("array<variant>")))
+    return F.when((size == 2) & (F.call_function("try_variant_get", listed, F.lit("$[1]"), F.lit("bigint")) == seal), listed)
 
 
 def is_valid_json(c) -> Column:

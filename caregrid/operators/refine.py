@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.geo import great_circle_km, in_bbox
-from ..functions.text import STRICT_JSON, non_empty
+from ..functions.text import STRICT_JSON, is_valid_json, non_empty
 
 AGREEMENT_FLOOR = 0.95
-_WHOLE_OBJECT = r"(?s)^\s*\{.*\}\s*$"
 
 REPLY_SCHEMA = ("struct<error:string,lat:string,lon:string,display_name:string,"
                 "address:struct<postcode:string,city:string,town:string,village:string,suburb:string,state:string>>")
@@ -22,7 +21,7 @@ REPLY_SCHEMA = ("struct<error:string,lat:string,lon:string,display_name:string,"
 def flatten_replies(replies: DataFrame) -> DataFrame:
     """Typed postcode, city, state, coordinates, display name and error per reply."""
     body = F.col("body")
-    is_obj = body.rlike(_WHOLE_OBJECT) & F.call_function("try_parse_json", body).isNotNull()
+    is_obj = body.rlike(r"^\s*\{") & is_valid_json(body)
     parsed = F.from_json(body, REPLY_SCHEMA, STRICT_JSON)
     err = (F.when(~F.coalesce(is_obj, F.lit(False)), F.substring(body, 1, 200))
            .when(parsed.getField("error").isNotNull(), F.substring(parsed.getField("error"), 1, 200)))

@@ -35,7 +35,7 @@ def prepare_requests(search_requests: DataFrame) -> DataFrame:
     has_origin = loc.getField("lat").isNotNull() & loc.getField("lng").isNotNull()
     return search_requests.dropDuplicates(["request_id"]).select(
         "request_id", "user_email", "requested_at",
-        F.col("query").alias("q"), F.lower("query").alias("ql"),
+        F.trim("query").alias("q"), F.lower(F.trim("query")).alias("ql"),
         F.when(has_origin, loc.getField("lat")).alias("o_lat"),
         F.when(has_origin, loc.getField("lng")).alias("o_lng"),
         loc.getField("label").alias("location_label"), "location_text",

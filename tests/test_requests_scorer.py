@@ -129,7 +129,22 @@ def test_gazetteer_fuzzy_finds_names_with_swapped_letters(spark):
 
 def test_only_whole_json_counts_as_json(spark):
     from caregrid.functions.text import tolerant_list
-    texts = ["24 hour emergency; ICU", '["a", "b"]', "24", "null", '["a"', "null and void"]
+    texts = ["24 hour emergency; ICU", '["a", "b"]', "24", "null", '["a"', "null and void",
+             '["icu"] and ["nicu"]', '"a"] junk', '["a"], ["b"]', '\n["a"]\n']
     df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
     got = [r.v for r in df.select("i", tolerant_list("t").alias("v")).orderBy("i").collect()]
-    assert got == [["24 hour emergency; ICU"], ["a", "b"], [], [], ['["a"'], ["null and void"]]
+    assert got == [["24 hour emergency; ICU"], ["a", "b"], [], [], ['["a"'], ["null and void"],
+                   ['["icu"] and ["nicu"]'], ['"a"] junk'], ['["a"], ["b"]'], ["a"]]
+
+
+def test_text_after_an_object_makes_it_invalid(spark):
+    from caregrid.operators.intake import intake_validation, payload_fields
+    from caregrid.operators.refine import flatten_replies
+    bodies = ['{"name": "Clinic", "lat": "9.5"}', '{"name": "Clinic", "lat": "9.5"} and {"more": 1}']  # made-up payloads
+    rows = spark.createDataFrame([(str(i), b) for i, b in enumerate(bodies)], "id string, payload string")
+    assert [r.name for r in payload_fields(rows).orderBy("id").collect()] == ["Clinic", None]
+    sent = rows.selectExpr("id", "payload", "'provider_self_attest' submission_type", "timestamp'2025-01-01' submitted_at")
+    assert [r.reasons for r in intake_validation(sent).orderBy("id").collect()] == [["capabilities", "city", "email"], ["payload"]]
+    replies = rows.selectExpr("id unique_id", "payload body", "200 http_status", "timestamp'2025-01-01' fetched_at")
+    got = flatten_replies(replies).orderBy("unique_id").collect()
+    assert [(r.nom_lat, r.error) for r in got] == [(9.5, None), (None, bodies[1])]
