@@ -56,6 +56,15 @@ def listing_text(gold: DataFrame) -> DataFrame:
     )
 
 
+#: The published table of :func:`listing_postings`.
+TEXT_INDEX = "listing_trigrams"
+
+
+def listing_postings(lst: DataFrame) -> DataFrame:
+    """The text index over all searchable fields of ``listing_text`` rows."""
+    return postings(lst.select("unique_id", document_text(*[c for c, _ in TEXT_WEIGHTS]).alias("_doc")), "unique_id", "_doc")
+
+
 def substring_score(ql: str = "ql") -> F.Column:
     total = F.lit(0.0)
     for c, w in TEXT_WEIGHTS:
@@ -71,8 +80,7 @@ def text_matches(req: DataFrame, lst: DataFrame, persist=None) -> DataFrame:
     """
     persist = persist or (lambda df: df)
     pats = req.filter(F.col("q") != "").select("ql").distinct()
-    docs = lst.select("unique_id", document_text(*[c for c, _ in TEXT_WEIGHTS]).alias("_doc"))
-    cands = substring_candidates(pats, "ql", persist(postings(docs, "unique_id", "_doc")), "unique_id")
+    cands = substring_candidates(pats, "ql", persist(listing_postings(lst)), "unique_id")
     return (cands.join(lst, on="unique_id", how="inner")
             .withColumn("text_score", substring_score())
             .filter(F.col("text_score") > 0)

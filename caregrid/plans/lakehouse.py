@@ -7,13 +7,14 @@ needs and Catalyst prunes the rest.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning, directory, gold, trust
 from ..session import checkpoint_root
-from ..sources.tables import RawTables, embedding_text
+from ..sources.tables import RawTables, current_version, embedding_text, published, source_stamp
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -28,12 +29,24 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 class Lakehouse:
+    """Lazy tables of one data folder.
+
+    With ``reuse``, tables that several jobs need are read from their published version if it was made from the same
+    raw tables, and are published otherwise.
+    """
+
     def __init__(self, spark: SparkSession, data_dir: str, reuse: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.raw = RawTables(spark, data_dir)
         self.reuse = reuse
 
+    def kept(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Table ``name`` from its current published version; without one, ``build`` makes it."""
+        source = source_stamp(self.spark, self.data_dir)
+        path = current_version(self.spark, name, source)
+        return self.spark.read.parquet(path) if path else published(build(), self.spark, name, source=source)
+
     # silver
     @cached_property
     def clean(self) -> DataFrame:
@@ -70,8 +83,10 @@ class Lakehouse:
 
     @cached_property
     def gold(self) -> DataFrame:
-        g = gold.facilities_gold(self.clean, self.lookup, self.embedding_text)
-        return materialize(g) if self.reuse else g
+        def build() -> DataFrame:
+            return gold.facilities_gold(self.clean, self.lookup, self.embedding_text)
+
+        return self.kept("facilities_gold", build) if self.reuse else build()
 
     @cached_property
     def capability_index(self) -> DataFrame:

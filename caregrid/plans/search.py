@@ -12,8 +12,8 @@ from .lakehouse import Lakehouse
 class SearchContext(Lakehouse):
     """Lakehouse plus the prepared request table and the top-k shortlist.
 
-    Search jobs read the gold table from several branches (text index, radius
-    join, listing profile), so it is materialised once per job.
+    Search jobs read the gold table and the text index from their published
+    versions; a refresh writes both.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, reuse: bool = True):
@@ -29,8 +29,8 @@ class SearchContext(Lakehouse):
 
     @property
     def topk(self) -> DataFrame:
-        from .lakehouse import materialize
-        return search.topk_substring(self.requests, self.listings, persist=materialize if self.reuse else None)
+        index = (lambda postings: self.kept(search.TEXT_INDEX, lambda: postings)) if self.reuse else None
+        return search.topk_substring(self.requests, self.listings, persist=index)
 
 
 def radius_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,9 @@ FACILITY_TEXT_TAIL = [
 FACILITIES = _struct(*[(c, S) for c in FACILITY_TEXT_HEAD], ("latitude", D), ("longitude", D),
                      *[(c, S) for c in FACILITY_TEXT_TAIL])
 
+# Raw listing rows that landed after the listings were last published.
+FACILITY_RECRAWLS = T.StructType([*_struct(("change_id", L), ("op", S), ("landed_at", TS)), *FACILITIES])
+
 PINCODE_DIRECTORY = _struct(("pincode", L), ("officename", S), ("officetype", S), ("delivery", S),
                             ("district", S), ("statename", S), ("latitude", S), ("longitude", S),
                             ("regionname", S), ("divisionname", S), ("circlename", S))
@@ -79,6 +82,7 @@ EMBEDDING_TEXT = _struct(("unique_id", S), ("search_text", S))
 
 RAW = {
     "facilities": FACILITIES,
+    "facility_recrawls": FACILITY_RECRAWLS,
     "pincode_directory": PINCODE_DIRECTORY,
     "district_indicators": DISTRICT_INDICATORS,
     "place_gazetteer": PLACE_GAZETTEER,
