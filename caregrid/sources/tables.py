@@ -112,13 +112,18 @@ def publish_changes(rows: DataFrame, changed: DataFrame, spark: SparkSession, na
     return spark.read.parquet(target).where(~F.col(ABSENT)).drop(ABSENT)
 
 
+def input_state(spark: SparkSession, path: str) -> tuple:
+    """Path, bytes, files and time of change of a raw table."""
+    fs, jpath = _fs(spark, path)
+    size = fs.getContentSummary(jpath)
+    return (fs.makeQualified(jpath).toString(), size.getLength(), size.getFileCount(),
+            fs.getFileStatus(jpath).getModificationTime())
+
+
 def source_stamp(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
     """Identifies the state of all inputs of the listing tables by their paths, sizes and times of change."""
     state = [latest_version_path(spark, "facility_embeddings", root)]
-    for name in LISTING_INPUTS:
-        fs, path = _fs(spark, raw_path(data_dir, name))
-        size = fs.getContentSummary(path)
-        state += [fs.makeQualified(path).toString(), size.getLength(), size.getFileCount(), fs.getFileStatus(path).getModificationTime()]
+    state += [input_state(spark, raw_path(data_dir, name)) for name in LISTING_INPUTS]
     return hashlib.sha256(repr(state).encode()).hexdigest()
 
 

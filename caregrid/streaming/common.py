@@ -1,14 +1,20 @@
-"""Shared plumbing for file-sourced, foreachBatch-driven streams."""
+"""Shared plumbing for file-sourced, foreachBatch-driven streams.
+
+What a stream must remember lies in Spark's own keyed state, so no batch reads earlier
+input or output again.  Progress, state and results have fixed places in the shared
+checkpoint folder: the next run of the same stream goes on where the last one stopped.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..session import fresh_run_dir
+from ..session import stream_state_path
 
 BATCH_COL = "batch_id"
 
@@ -33,42 +39,26 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_dir(sink, batch_id))
 
 
-def read_batches(spark: SparkSession, sink: str, schema: StructType | None = None,
-                 before: int | None = None) -> DataFrame | None:
-    """All committed batch outputs of a sink (optionally only batches < ``before``)."""
+def read_batches(spark: SparkSession, sink: str) -> DataFrame | None:
+    """All committed batch outputs of a sink."""
     from ..sources.tables import _fs
     fs, jpath = _fs(spark, sink)
-    if not fs.exists(jpath):
-        return None
-    ids = []
-    for st in fs.listStatus(jpath):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(BATCH_COL + "=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            b = int(name.split("=", 1)[1])
-            if before is None or b < before:
-                ids.append(b)
-    if not ids:
-        return None
-    paths = [batch_dir(sink, b) for b in sorted(ids)]
-    reader = spark.read.option("basePath", sink)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(*paths)
+    paths = [status.getPath().toString() for status in (fs.listStatus(jpath) if fs.exists(jpath) else [])
+             if status.getPath().getName().startswith(BATCH_COL + "=") and fs.exists(status.getPath().suffix("/_SUCCESS"))]
+    return spark.read.option("basePath", sink).parquet(*paths) if paths else None
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-                  name: str) -> None:
+                  mode: str = "append") -> None:
     """Process everything currently available, then stop (restartable from ``checkpoint``)."""
-    q = (stream.writeStream.queryName(name).option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
          .foreachBatch(handler).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def run_locations(spark: SparkSession, name: str, sink: str | None, checkpoint: str | None) -> tuple[str, str]:
-    """Sink and checkpoint folders; a fresh pair under the shared checkpoint root when not given."""
-    if sink and checkpoint:
-        return sink, checkpoint
-    base = fresh_run_dir(spark, name)
+def run_locations(spark: SparkSession, name: str, folder: str, sink: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """Sink and checkpoint folders; those that belong to the stream's name and input folder when not given."""
+    base = stream_state_path(spark, f"{name}-{hashlib.md5(folder.encode()).hexdigest()[:12]}")
     return sink or f"{base}/sink", checkpoint or f"{base}/checkpoint"
 
 
