@@ -64,6 +64,29 @@ def fold_shortlists(changes: DataFrame) -> DataFrame:
     )
 
 
+def change_outcomes(changes: DataFrame) -> DataFrame:
+    """What came of every shortlist change: change_id and outcome.
+
+    ``created`` for the first create of a shortlist; ``not_found`` for a change of a shortlist that doesn't exist at that
+    moment or belongs to another user; else ``deleted``, ``updated``, or ``unchanged`` for a change that sets no field.  A
+    repeated create and an unknown operation are ``unchanged``.  Only the first create and the owner's first delete of a
+    shortlist decide, so its changes are never gathered in one place.
+    """
+    c = changes.dropDuplicates(["change_id"]).withColumn("_k", _order_key())
+    created = c.where("op = 'create'").groupBy("shortlist_id").agg(F.min(F.struct("_k", "user_email")).alias("_created"))
+    placed = c.join(created, "shortlist_id", "left")
+    own = (F.col("_k") > F.col("_created._k")) & (F.col("user_email") == F.col("_created.user_email"))
+    deleted = placed.where(own & (F.col("op") == "delete")).groupBy("shortlist_id").agg(F.min("_k").alias("_deleted"))
+    found = own & (F.col("_deleted").isNull() | (F.col("_k") <= F.col("_deleted")))
+    sets_field = F.coalesce(*(F.when(F.col(f).isNotNull(), True) for f in SETTABLE), F.lit(False))
+    outcome = (F.when(F.col("_k") == F.col("_created._k"), "created")
+               .when(~F.col("op").isin("patch", "decide", "delete"), "unchanged")
+               .when(~F.coalesce(found, F.lit(False)), "not_found")
+               .when(F.col("op") == "delete", "deleted")
+               .when(sets_field, "updated").otherwise("unchanged"))
+    return placed.join(deleted, "shortlist_id", "left").select("change_id", outcome.alias("outcome"))
+
+
 def top_per_group(df: DataFrame, group: str, order: list[Column], limit: int, rank_col: str = "rank") -> DataFrame:
     """First ``limit`` rows per group; the literal limit lets Spark apply a partial
     group limit before the shuffle, so a hot group is cut early."""

@@ -98,18 +98,44 @@ def publish(df: DataFrame, spark: SparkSession, name: str, root: str | None = No
     return target
 
 
-def publish_changes(rows: DataFrame, changed: DataFrame, spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
+def publish_changes(rows: DataFrame, changed: DataFrame, spark: SparkSession, name: str, root: str | None = None,
+                    keep_earlier: bool = False) -> DataFrame:
     """Bring table ``name`` up to date for the listings ``changed`` (distinct unique_id); returns their present rows.
 
-    ``rows`` are all their rows in the new state.  Rows of other listings stay as published.
+    ``rows`` are all their rows in the new state.  Rows of other listings stay as in the whole version, or with
+    ``keep_earlier`` as the last set of changes left them.
     """
     base = _base(spark, name, root)
-    version = _versions(spark, base)[-1][0]
+    version, last = _versions(spark, base)[-1]
     number = max(m for v, m in _versions(spark, base, committed=False) if v == version) + 1
     target = f"{base}/v={version}.{number}"
     marked = changed.select("unique_id", F.lit(True).alias(ABSENT)).join(rows.select("unique_id").distinct(), "unique_id", "left_anti")
-    rows.withColumn(ABSENT, F.lit(False)).unionByName(marked, allowMissingColumns=True).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target).where(~F.col(ABSENT)).drop(ABSENT)
+    state = rows.withColumn(ABSENT, F.lit(False)).unionByName(marked, allowMissingColumns=True)
+    if keep_earlier and last:
+        earlier = spark.read.parquet(f"{base}/v={version}.{last}").join(changed.select("unique_id"), "unique_id", "left_anti")
+        state = state.unionByName(earlier)
+    state.write.mode("errorifexists").parquet(target)
+    written = spark.read.parquet(target).where(~F.col(ABSENT)).drop(ABSENT)
+    return written.join(changed.select("unique_id"), "unique_id", "left_semi") if keep_earlier else written
+
+
+def append_new(rows: DataFrame, key: str, spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
+    """Append the rows whose ``key`` the log ``name`` doesn't hold yet; returns the whole log.
+
+    Each append is a version of its own, visible once it is complete, and all versions together are the log.  Repeating an
+    append, also one that was stopped, adds nothing twice.
+    """
+    base = _base(spark, name, root)
+
+    def log() -> DataFrame | None:
+        paths = [f"{base}/v={version}" for version, _ in _versions(spark, base)]
+        return spark.read.parquet(*paths) if paths else None
+
+    rows, stored = rows.dropDuplicates([key]), log()
+    fresh = rows if stored is None else rows.join(stored.select(key), key, "left_anti").select(*stored.columns)
+    if stored is None or not fresh.isEmpty():
+        publish(fresh, spark, name, root)
+    return log()
 
 
 def input_state(spark: SparkSession, path: str) -> tuple:
