@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.fuzzy import sequence_ratio
 from ..functions.text import clamp01, non_empty, or_default, populated, two_decimals
 from .canonical import evidence_cards_column, with_canonical
 
@@ -296,7 +297,6 @@ def fuzzy_evidence(rows: DataFrame, floor: float = FUZZY_EVIDENCE_FLOOR) -> Data
     Only the already-cut shortlist rows are expanded, and pairs whose length
     bound 2*min/(sum) cannot reach the floor skip the Python ratio entirely.
     """
-    from ..functions.fuzzy import sequence_ratio
 
     miss = rows.filter(F.col("evidence_field").isNull() & (F.length("q_trim_l") > 0))
     fields = F.array(*[F.struct(F.lit(name).alias("field"), F.col(col).alias("items"))
@@ -316,3 +316,31 @@ def fuzzy_evidence(rows: DataFrame, floor: float = FUZZY_EVIDENCE_FLOOR) -> Data
                        F.col("b.ratio").alias("ratio"),
                        clamp01(F.lit(0.4) * (0.45 * F.col("b.ratio")) + F.lit(0.6) * F.col("b.quality"))
                        .alias("confidence"))
+
+
+WORD_RATIO_FLOOR = 0.6
+_AROUND_WORDS = ".,;:()-"
+
+
+def meant_words(results: DataFrame, store) -> DataFrame:
+    """The word of a result's description that a misspelt need most likely meant: request_id, unique_id, word, ratio.
+
+    ``results`` has request_id, unique_id, need (lower-case) and description.  Needs that the description holds as
+    written are left out.  Words that length or letters rule out are dropped first, and each pair of a need and a word is
+    scored once, however many results hold it.
+    """
+    missed = results.where((F.col("need") != "") & (F.instr(F.lower("description"), F.col("need")) == 0))
+    texts = missed.select("need", "unique_id", "description").distinct()
+    tokens = texts.select("need", "unique_id", F.posexplode(F.split("description", r"(?U)\s+")).alias("place", "token"))
+    words = tokens.select("need", "unique_id", "place", F.btrim("token", F.lit(_AROUND_WORDS)).alias("word"),
+                          F.lower(F.btrim("token", F.lit(_AROUND_WORDS + "/"))).alias("plain")).where(F.length("plain") >= 3)
+
+    def shared(a: str, b: str) -> F.Column:
+        return F.length(a) - F.length(F.expr(f"translate({a}, {b}, '')"))
+
+    most = 2 * F.least(shared("need", "plain"), shared("plain", "need")) / (F.length("need") + F.length("plain"))
+    words = store(words.where(most >= WORD_RATIO_FLOOR - 1e-9))
+    scored = words.select("need", "plain").distinct().withColumn("ratio", sequence_ratio("need", "plain"))
+    best = (words.join(scored.where(F.col("ratio") >= WORD_RATIO_FLOOR), ["need", "plain"]).groupBy("need", "unique_id")
+            .agg(F.max_by(F.struct("word", "ratio"), F.struct("ratio", -F.col("place"))).alias("best")))
+    return missed.join(best, ["need", "unique_id"]).select("request_id", "unique_id", "best.word", "best.ratio")

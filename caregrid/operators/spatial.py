@@ -18,7 +18,7 @@ from ..functions.geo import EARTH_RADIUS_KM, distance_label, great_circle_km, ti
 
 # Cell sizes in degrees (each divides 360 and 180); a radius uses the finest
 # level whose cell is at least 40% of the radius in degrees of latitude.
-CELL_LEVELS = [0.2, 1.0, 5.0, 30.0, 180.0]
+CELL_LEVELS = [0.02, 0.2, 1.0, 5.0, 30.0, 180.0]
 _MARGIN_DEG = 1e-6
 
 
@@ -93,6 +93,29 @@ def radius_join(origins: DataFrame, points: DataFrame, point_id: str = "unique_i
             .select("request_id", point_id, "distance_km"))
 
 
+#: How far each round of :func:`nearest_point` looks, in km; the last reaches every point on Earth.
+RINGS_KM = [4.0, 30.0, 240.0, 1200.0, math.pi * EARTH_RADIUS_KM + 1.0]
+
+
+def nearest_point(origins: DataFrame, points: DataFrame, store, point_id: str = "unique_id", block: list[str] | None = None,
+                  confirm=lambda pairs: pairs) -> DataFrame:
+    """The nearest point within each origin's radius: request_id, point id (ties: the smallest) and distance_km.
+
+    Only points with the same ``block`` values, and of those the pairs that ``confirm`` keeps, count.  Every round looks
+    farther, for the origins alone that have found nothing so far, so an origin amid many points meets only those
+    around it.  ``store`` cuts the lineage between the rounds.
+    """
+    waiting, found = origins, None
+    for reach in RINGS_KM:
+        near = confirm(radius_join(waiting.withColumn("radius_km", F.least("radius_km", F.lit(reach))), points, point_id, block=block))
+        near = store(near.groupBy("request_id").agg(F.min(F.struct("distance_km", point_id)).alias("near")).select("request_id", "near.*"))
+        found = near if found is None else found.unionByName(near)
+        waiting = store(waiting.where(F.col("radius_km") > reach).join(near, "request_id", "left_anti").select(*origins.columns))
+        if waiting.isEmpty():
+            break
+    return found
+
+
 def with_distance_label(df: DataFrame) -> DataFrame:
     return df.withColumn("distance_label", distance_label("distance_km"))
 

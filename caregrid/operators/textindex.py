@@ -67,3 +67,20 @@ def substring_candidates(patterns: DataFrame, pattern: str, posts: DataFrame, do
         c = sp.join(keys, on="_p", how="inner").select("_p", doc_id)
         short_c = c if short_c is None else short_c.unionByName(c)
     return long_c.unionByName(short_c).withColumnRenamed("_p", pattern)
+
+
+def probes_and_postings(patterns: DataFrame, pattern: str, docs: DataFrame, text: str, store) -> tuple[DataFrame, DataFrame]:
+    """(pattern, gram) to look each pattern up by, and ``docs`` without their text once per gram that a pattern has.
+
+    A pattern is looked up by its rarest trigram, or by itself if it is shorter; patterns with a trigram that no document
+    has are left out.
+    """
+    short = F.length(pattern) < 3
+    wanted = store(patterns.select(pattern, F.explode(F.when(short, F.array(pattern)).otherwise(_grams_of(F.col(pattern)))).alias("gram")))
+    grams = _grams_of(F.concat(F.col(text), F.lit(SEP + SEP)))
+    if not patterns.where(short).isEmpty():
+        grams = F.array_distinct(F.concat(grams, *(F.transform(grams, lambda g, n=n: F.substring(g, 1, n)) for n in (1, 2))))
+    posted = store(docs.withColumn("gram", F.explode(grams)).drop(text).join(wanted.select("gram").distinct(), "gram", "left_semi"))
+    rarest = wanted.join(posted.groupBy("gram").count(), "gram", "left").groupBy(pattern).agg(
+        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "gram")).alias("rarest"))
+    return rarest.where("rarest.count > 0").select(pattern, "rarest.gram"), posted

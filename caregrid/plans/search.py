@@ -102,3 +102,14 @@ def result_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per search, the map bounds of its shortlist and origin."""
     ctx = SearchContext(spark, data_dir)
     return spatial.result_extent(ctx.topk, ctx.requests, ctx.gold)
+
+
+def evidence_word_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For misspelt searches, the word in a result's description that the need most likely meant."""
+    from ..operators import evidence, requests
+    from .lakehouse import materialize
+    ctx = SearchContext(spark, data_dir)
+    needs = requests.parse_queries(ctx.requests).select("request_id", F.lower("capability_text").alias("need"))
+    results = (search_topk_trigram(spark, data_dir).select("request_id", "unique_id").join(needs, "request_id")
+               .join(ctx.gold.select("unique_id", "description"), "unique_id"))
+    return evidence.meant_words(materialize(results), materialize)
