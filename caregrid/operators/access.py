@@ -1,4 +1,4 @@
-"""Where care is out of reach: searches without a trusted listing nearby, and specialties that districts lack."""
+"""Where care is out of reach: searches without a trusted listing nearby, specialties that districts lack, far places."""
 
 from __future__ import annotations
 
@@ -79,3 +79,23 @@ def capability_gaps(districts: DataFrame, located: DataFrame, gazetteer: DataFra
                     F.coalesce("trusted_listings", F.lit(0)).alias("trusted_listings"),
                     (F.coalesce("trusted_listings", F.lit(0)) == 0).alias("is_gap"),
                     F.col("unique_id").alias("nearest_id"), F.col("distance_km").alias("nearest_km")))
+
+
+def district_coverage(places: DataFrame, clean: DataFrame, store) -> DataFrame:
+    """Per postal district: how far its places lie from the nearest trusted listing, and which lies farthest.
+
+    ``places`` has pincode, district, statename, latitude and longitude.
+    """
+    places = store(places.where(F.col("statename").isNotNull() & (lower_trim("statename") != "na")).select(
+        "pincode", lower_trim("district").alias("district"), lower_trim("statename").alias("state"), F.col("latitude").alias("o_lat"),
+        F.col("longitude").alias("o_lng"), F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
+                                                  F.concat_ws("|", "latitude", "longitude")).alias("request_id")))
+    trusted = base_trust(clean).where(F.col("base_trust_signal").isin(*TRUSTED_SIGNALS))
+    points = trusted.groupBy("latitude", "longitude").agg(F.min("unique_id").alias("unique_id"))
+    origins = places.where("request_id is not null").select("request_id", "o_lat", "o_lng", F.lit(RINGS_KM[-1]).alias("radius_km"))
+    nearest = nearest_point(store(origins.dropDuplicates(["request_id"])), store(points), store)
+    far = F.max(F.when(F.col("distance_km").isNotNull(), F.struct("distance_km", (-F.col("pincode")).alias("minus_pincode"))))
+    return (places.join(nearest, "request_id", "left").groupBy("district", "state")
+            .agg(F.count("*").alias("places"), F.count("request_id").alias("located_places"), F.avg("distance_km").alias("mean_km"), far.alias("far"))
+            .select("district", "state", "places", "located_places", "mean_km", F.col("far.distance_km").alias("farthest_km"),
+                    (-F.col("far.minus_pincode")).alias("farthest_pincode")))

@@ -97,3 +97,31 @@ def attribute_labels(flags: DataFrame) -> DataFrame:
 
 
 ATTRIBUTE_COLUMNS = [n for n, _ in ATTRIBUTE_NEEDLES]
+
+# How a result line names each attribute.
+LINE_LABELS = {
+    "accepts_pmjay": "accepts PM-JAY", "accepts_cghs": "accepts CGHS", "accepts_esi": "accepts ESI",
+    "nabh_accredited": "NABH-accredited", "jci_accredited": "JCI-accredited", "is_24x7": "24x7", "has_ambulance": "ambulance",
+    "has_telemedicine": "telemedicine", "has_blood_bank": "blood bank", "has_icu": "ICU", "has_nicu": "NICU",
+    "has_emergency": "emergency", "is_government": "government", "is_nonprofit": "non-profit", "offers_charity_care": "charity care",
+}
+
+
+def result_lines(results: DataFrame, gold: DataFrame, most: int = 10) -> DataFrame:
+    """One readable line for each of a search's first ``most`` results.
+
+    ``results`` has request_id, unique_id, trust_position, distance_km, trust_signal and summary.
+    """
+    shown = results.where(F.col("trust_position") <= most).select(
+        "request_id", "unique_id", "trust_position", "distance_km", "trust_signal", "summary")
+    listed = gold.join(shown.select("unique_id").distinct(), "unique_id", "left_semi")
+    named = with_canonical(listed).select("unique_id", "c_name", "c_type")
+    flags = [F.when(F.col(name), F.lit(label)) for name, label in LINE_LABELS.items()]
+    spoken = F.when(F.size("languages") > 0, F.concat(F.lit("languages: "), F.array_join("languages", ", ")))
+    labels = facility_attribute_flags(listed).select("unique_id", F.array_join(F.array(*flags, spoken), ", ").alias("labels"))
+    distance = F.concat(F.regexp_replace(F.format_number("distance_km", 1), ",", ""), F.lit("km"))
+    line = F.concat(
+        "trust_position", F.lit(". "), "c_name", F.lit(" ("), or_default("c_type", "?"), F.lit(") - "), F.coalesce(distance, F.lit("?")),
+        F.lit(" away - Trust: "), "trust_signal", F.when(F.col("labels") == "", "").otherwise(F.concat(F.lit(" ["), "labels", F.lit("]"))),
+        F.lit(" - Evidence: "), "summary")
+    return shown.join(named, "unique_id").join(labels, "unique_id").select("request_id", "unique_id", "trust_position", line.alias("line"))

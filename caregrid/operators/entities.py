@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import lower_trim
+from ..functions.text import json_string_array, lower_trim, strip_ws
+from .gold import capability_index
 
 
 def contact_keys(clean: DataFrame) -> DataFrame:
@@ -44,3 +45,30 @@ def entity_clusters(clean: DataFrame, materialize) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, on="label").select("unique_id", F.col("label").alias("cluster_key"),
                                                   F.col("cluster_size").cast("bigint"))
+
+
+MASTER_TEXTS = ["name", "facilityTypeId", "email", "officialPhone", "address_line1", "address_city", "address_stateOrRegion", "description"]
+
+
+def master_records(clean: DataFrame, clusters: DataFrame, store) -> DataFrame:
+    """One record per cluster of listings: each field from the row with the most distinct sources that has it.
+
+    Ties go to the smallest value, so the order of rows changes nothing.  The position comes from one row.
+    """
+    keys = clusters.select("unique_id", "cluster_key")
+    rows = store(clean.join(keys, "unique_id"))
+
+    def best(c: str) -> F.Column:
+        value = strip_ws(c)
+        return F.min(F.when(value != "", F.struct(-F.col("distinct_source_count"), value.alias("value")))).alias(c)
+
+    picked = rows.groupBy("cluster_key").agg(
+        F.array_sort(F.collect_set("unique_id")).alias("unique_ids"), *map(best, MASTER_TEXTS),
+        F.min(F.struct(-F.col("distinct_source_count"), "latitude", "longitude")).alias("place"))
+    offered = (capability_index(clean).where("specialty <> ''").join(keys, "unique_id")
+               .groupBy("cluster_key").agg(F.array_sort(F.collect_set("specialty")).alias("specialties")))
+    sources = (rows.where("distinct_source_count > 0").select("cluster_key", F.explode(json_string_array("source_types")).alias("source"))
+               .distinct().groupBy("cluster_key").agg(F.count("*").alias("source_count")))
+    return picked.join(offered, "cluster_key", "left").join(sources, "cluster_key", "left").select(
+        "cluster_key", "unique_ids", *(F.col(f"{c}.value").alias(c) for c in MASTER_TEXTS), "place.latitude", "place.longitude",
+        F.coalesce("specialties", F.array().cast("array<string>")).alias("specialties"), F.coalesce("source_count", F.lit(0)).alias("source_count"))

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import in_bbox
+from ..functions.trigram import similarity
 from .cleaning import clean_facilities
 from .intake import STATUS_PRECEDENCE, dedupe_ci, payload_fields, payload_text
+from .spatial import radius_join
 
 TEXTS = ["name", "type", "raw_description", "address_line1", "address_city", "address_stateOrRegion", "address_zipOrPostcode"]
 LISTS = ["specialties", "services", "procedures", "equipment"]
@@ -72,3 +74,27 @@ def marked_merged(current: DataFrame, values: DataFrame, promoted: DataFrame) ->
     new = {"status": F.when(F.col("_listing").isNotNull(), "merged").otherwise(F.col("status")),
            "merged_facility_id": F.coalesce("_listing", "merged_facility_id")}
     return joined.select(*(new.get(c, F.col(c)).alias(c) for c in current.columns))
+
+
+MATCH_KM, MATCH_SIMILARITY = 10.0, 0.25
+
+
+def likely_listings(current: DataFrame, listings: DataFrame, store) -> DataFrame:
+    """For every pending submission, the listing nearby whose name is most similar: id, unique_id, similarity, distance_km.
+
+    The position is the payload's, or where the submission was captured if that is incomplete.
+    """
+    pending = current.where("status = 'pending'")
+    sent = payload_fields(pending).select("id", "name", F.col("latitude").alias("lat"), F.col("longitude").alias("lng"))
+    whole = F.col("lat").isNotNull() & F.col("lng").isNotNull()
+    asked = store(pending.join(sent, "id").select(
+        F.col("id").alias("request_id"), "name", F.when(whole, F.col("lat")).otherwise(F.col("captured_lat")).alias("o_lat"),
+        F.when(whole, F.col("lng")).otherwise(F.col("captured_lng")).alias("o_lng"), F.lit(MATCH_KM).alias("radius_km")))
+    usable = asked.where("trim(name) <> '' and o_lat is not null and o_lng is not null")
+    rows = listings.select("unique_id", F.col("name").alias("listed"), "latitude", "longitude").distinct().withColumn(
+        "row", F.struct("unique_id", "listed"))
+    near = radius_join(usable, rows, "row").join(usable.select("request_id", "name"), "request_id")
+    alike = near.withColumn("similarity", similarity("name", "row.listed")).where(F.col("similarity") > MATCH_SIMILARITY)
+    best = alike.groupBy("request_id").agg(F.min(F.struct(-F.col("similarity"), "distance_km", "row.unique_id")).alias("best"))
+    return asked.join(best, "request_id", "left").select(
+        F.col("request_id").alias("id"), "best.unique_id", (-F.col("best.col1")).alias("similarity"), "best.distance_km")

@@ -23,3 +23,9 @@ def district_capability_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     located = gold.with_geo(lakehouse.clean, lakehouse.lookup)
     gaps = access.capability_gaps(lakehouse.indicators, located, lakehouse.raw.place_gazetteer, materialize)
     return published(gaps, spark, "district_capability_gaps")
+
+
+def district_coverage_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return how well each postal district is covered by trusted listings."""
+    lakehouse = Lakehouse(spark, data_dir)
+    return published(access.district_coverage(lakehouse.pincode_deduped, lakehouse.clean, materialize), spark, "district_coverage")

@@ -122,3 +122,9 @@ def result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def evidence_pick_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closest list item by sequence-match ratio for result rows with no exact hit."""
     return evidence.fuzzy_evidence(_ctx(spark, data_dir).scored)
+
+
+def result_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One readable line per ranked result, as handed to the referring coordinator."""
+    ctx = _ctx(spark, data_dir)
+    return canonical.result_lines(ctx.sorted, ctx.gold)

@@ -61,6 +61,8 @@ SEARCH_REQUESTS = _struct(("request_id", L), ("user_email", S), ("requested_at",
 SCORER_RESPONSES = _struct(("request_id", L), ("batch_no", I), ("facility_ids", T.ArrayType(S)),
                            ("response_text", S), ("received_at", TS))
 
+SCORER_HISTORY = _struct(("reply_id", L), ("facility_ids", T.ArrayType(S)), ("response_text", S), ("received_at", TS))
+
 GEOCODE_RESPONSES = _struct(("unique_id", S), ("request_lat", D), ("request_lon", D), ("fetched_at", TS),
                             ("http_status", I), ("body", S))
 
@@ -88,6 +90,7 @@ RAW = {
     "place_gazetteer": PLACE_GAZETTEER,
     "search_requests": SEARCH_REQUESTS,
     "scorer_responses": SCORER_RESPONSES,
+    "scorer_history": SCORER_HISTORY,
     "geocode_responses": GEOCODE_RESPONSES,
     "shortlist_changes": SHORTLIST_CHANGES,
     "user_overrides": USER_OVERRIDES,

@@ -70,6 +70,28 @@ def test_capability_gaps_equal_brute_force(spark, small_dir):
         assert (r.nearest_km is None) == (near is None) and (near is None or abs(r.nearest_km - near) < 1e-3)
 
 
+def test_coverage_equals_brute_force(spark, small_dir):
+    ctx = RequestContext(spark, small_dir)
+    trusted = {(r.latitude, r.longitude) for r in base_trust(ctx.clean).collect() if r.base_trust_signal in TRUSTED_SIGNALS}
+    expected = defaultdict(lambda: [0, []])
+    for p in ctx.pincode_deduped.collect():
+        if p.statename is not None and p.statename.strip().lower() != "na":
+            row = expected[p.district.strip().lower(), p.statename.strip().lower()]
+            row[0] += 1
+            if p.latitude is not None and p.longitude is not None:
+                row[1].append((min(km(p.latitude, p.longitude, *t) for t in trusted), -p.pincode))
+    got = {(r.district, r.state): r for r in access.district_coverage_index(spark, small_dir).collect()}
+    assert got.keys() == expected.keys()
+    for key, (places, far) in expected.items():
+        r = got[key]
+        assert (r.places, r.located_places) == (places, len(far))
+        if far:
+            assert abs(r.farthest_km - max(far)[0]) < 1e-3 and abs(r.mean_km - sum(d for d, _ in far) / len(far)) < 1e-3
+            assert any(-p == r.farthest_pincode and abs(d - r.farthest_km) < 1e-3 for d, p in far)
+        else:
+            assert r.farthest_km is r.farthest_pincode is r.mean_km is None
+
+
 def test_meant_words(spark):
     texts = {
         "a": "Kidney care: (Dialysis/) unit, dialysis.", "b": "We offer DIALYSES and dialysis", "c": "dialisis here",

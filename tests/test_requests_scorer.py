@@ -23,14 +23,12 @@ def test_parse_queries(spark):
 
 
 def test_expand_terms(spark):
-    caps = ["dialysis", "Heart attack", "eye doctor", "", "burn trauma icu cancer"]
+    caps = ["dialysis", " Heart  attack", "", "unknown need"]
     df = spark.createDataFrame([(i, c) for i, c in enumerate(caps)], "request_id long, capability_text string")
-    got = {r.request_id: r.terms for r in R.expand_terms(df).collect()}
-    assert got[0] == ["dialysis", "nephrology"]
-    assert got[1] == ["heart attack", "cardiology"]
-    assert got[2] == ["eye doctor", "ophthalmology"]
-    assert got[3] == []
-    assert got[4] == ["burn trauma icu cancer", "emergency medicine", "intensive care", "oncology"]
+    known = [("dialysis", ["nephrology", "dialysis"]), ("heart attack", [f"s{k}" for k in range(9)])]
+    suggestions = spark.createDataFrame(known, "need string, specialties array<string>")
+    got = {r.request_id: r.terms for r in R.expand_terms(df, suggestions).collect()}
+    assert got == {0: ["dialysis", "nephrology"], 1: ["heart  attack", *(f"s{k}" for k in range(7))], 2: [], 3: ["unknown need"]}
 
 
 def test_gazetteer_passes(spark):
