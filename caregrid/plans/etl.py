@@ -8,13 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import cleaning, gold
-from ..sources.tables import published
+from ..sources.tables import published, source_stamp
 from .lakehouse import Lakehouse
 
 
+def _published(df: DataFrame, spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Publish a listing table, marked with the raw tables it was made from."""
+    return published(df, spark, name, source=source_stamp(spark, data_dir))
+
+
 def facilities_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver listings (gated, scrubbed, counted, flagged)."""
-    return published(Lakehouse(spark, data_dir).clean, spark, "facilities_clean").select(*cleaning.CLEAN_PROJECTION)
+    return _published(Lakehouse(spark, data_dir).clean, spark, data_dir, "facilities_clean").select(*cleaning.CLEAN_PROJECTION)
 
 
 def quality_gate_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +40,7 @@ def indicators_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capability_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    return published(Lakehouse(spark, data_dir).capability_index, spark, "capability_index")
+    return _published(Lakehouse(spark, data_dir).capability_index, spark, data_dir, "capability_index")
 
 
 def specialty_facets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +48,7 @@ def specialty_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facility_trust_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return published(Lakehouse(spark, data_dir).trust, spark, "facility_trust_scores")
+    return _published(Lakehouse(spark, data_dir).trust, spark, data_dir, "facility_trust_scores")
 
 
 def district_facility_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,15 +84,15 @@ def pincode_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facilities_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return published(Lakehouse(spark, data_dir).gold, spark, "facilities_gold").select(*gold.GOLD_PROJECTION)
+    return _published(Lakehouse(spark, data_dir).gold, spark, data_dir, "facilities_gold").select(*gold.GOLD_PROJECTION)
 
 
 def facility_geo_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     lh = Lakehouse(spark, data_dir)
-    return published(gold.facility_geo_audit(lh.clean, lh.lookup, lh.gold), spark, "facility_geo_audit")
+    return _published(gold.facility_geo_audit(lh.clean, lh.lookup, lh.gold), spark, data_dir, "facility_geo_audit")
 
 
 def facilities_vs_source(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = Lakehouse(spark, data_dir).gold
-    table = published(gold.facilities_vs_source(listings, full=True), spark, "facilities_vs_source")
+    table = _published(gold.facilities_vs_source(listings, full=True), spark, data_dir, "facilities_vs_source")
     return table.select(*gold.facilities_vs_source(listings).columns)
