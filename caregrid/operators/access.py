@@ -1,12 +1,13 @@
-"""Where care is out of reach: searches without a trusted listing nearby, specialties that districts lack, far places."""
+"""Where care is out of reach: searches without a trusted listing nearby, specialties that districts lack, far places,
+and where mobile clinics would help most."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import json_string_array, lower_trim, norm_ws
-from .spatial import RINGS_KM, nearest_point
+from .spatial import RINGS_KM, nearest_point, radius_join
 from .textindex import document_text, probes_and_postings
 from .trust import TRUSTED_SIGNALS, base_trust
 
@@ -24,8 +25,8 @@ def placed_needs(req: DataFrame, parsed: DataFrame, matches: DataFrame) -> DataF
             .join(places, "request_id"))
 
 
-def unmet_demand(needs: DataFrame, clean: DataFrame, store) -> DataFrame:
-    """Per place and need: searches, their users, and searches without a trusted listing that names the need within reach.
+def with_missed(needs: DataFrame, clean: DataFrame, store) -> DataFrame:
+    """Add ``missed`` to searches: no trusted listing that names the need lies within reach of the place.
 
     Searches that share a place and a need share one look for the nearest such listing; its distance answers each of them.
     """
@@ -46,8 +47,47 @@ def unmet_demand(needs: DataFrame, clean: DataFrame, store) -> DataFrame:
     nearest = nearest_point(asks, postings, store, "row", ["gram"], names_the_need)
     nearest = nearest.join(asks, "request_id").select("place_id", "need", "distance_km")
     missed = F.col("distance_km").isNull() | (F.col("distance_km") > F.col("reach"))
-    return needs.join(nearest, ["place_id", "need"], "left").groupBy("place_id", "need").agg(
-        F.count("*").alias("n_requests"), F.countDistinct("user_email").alias("n_users"), F.count_if(missed).alias("n_unmet"))
+    return needs.join(nearest, ["place_id", "need"], "left").select(*needs.columns, missed.alias("missed"))
+
+
+def unmet_demand(searches: DataFrame) -> DataFrame:
+    """Per place and need: searches, their users, and those that :func:`with_missed` marks."""
+    return searches.groupBy("place_id", "need").agg(
+        F.count("*").alias("n_requests"), F.countDistinct("user_email").alias("n_users"), F.count_if("missed").alias("n_unmet"))
+
+
+def outreach_plan(searches: DataFrame, places: DataFrame, store) -> DataFrame:
+    """The places where a mobile clinic reaches the most missed searches, in the order in which to serve them.
+
+    ``searches`` come from :func:`with_missed`, ``places`` have place_id, lat and lon.  Each stop is the place that
+    reaches the most searches that no earlier stop reaches (ties: the smallest place_id), until all are reached.
+
+    A place that beats every other place it shares an open search with keeps its number until its turn comes, so
+    each round takes all such places at once, and their numbers alone give the order.  Searches count per place
+    and reach, so the rounds' tables grow with the list of places and not with the searches.
+    """
+    asks = store(searches.where("missed").groupBy("place_id", "o_lat", "o_lng", "reach").agg(F.count("*").alias("searches"))
+                 .withColumn("request_id", F.concat_ws("|", "place_id", "reach")))
+    sites = places.select(F.col("place_id").alias("site"), "lat", "lon")
+    near = radius_join(asks.withColumn("radius_km", F.col("reach")), sites, "site", "lat", "lon").select("request_id", "site")
+    own = asks.select("request_id", F.col("place_id").alias("site"))
+    waiting = store(near.union(own).distinct().join(asks.select("request_id", "searches"), "request_id"))
+    stops = None
+    while not waiting.isEmpty():
+        gains = waiting.groupBy("site").agg(F.sum("searches").alias("new_requests"))
+        offers = store(waiting.join(gains, "site"))
+        first = offers.groupBy("request_id").agg(F.max(F.struct("new_requests", (-F.col("site")).alias("minus_site"))).alias("first"))
+        chosen = store(offers.join(first, "request_id").groupBy("site", "new_requests")
+                       .agg(F.bool_and(F.col("first.minus_site") == -F.col("site")).alias("wins")).where("wins").drop("wins"))
+        stops = chosen if stops is None else stops.unionByName(chosen)
+        reached = waiting.join(chosen, "site").select("request_id").distinct()
+        waiting = store(waiting.join(reached, "request_id", "left_anti"))
+    if stops is None:
+        stops = waiting.select("site", F.col("searches").alias("new_requests"))
+    # One row a place at most.
+    order = Window.orderBy(F.desc("new_requests"), "site")
+    return stops.select(F.row_number().over(order).alias("position"), F.col("site").alias("place_id"), "new_requests",
+                        F.sum("new_requests").over(order).alias("reached_requests"))
 
 
 def capability_gaps(districts: DataFrame, located: DataFrame, gazetteer: DataFrame, store) -> DataFrame:

@@ -10,11 +10,19 @@ from .lakehouse import Lakehouse, materialize
 from .requests import RequestContext
 
 
+def _searches(ctx: RequestContext) -> DataFrame:
+    return access.with_missed(access.placed_needs(ctx.requests, ctx.parsed, ctx.matches), ctx.clean, materialize)
+
+
 def unmet_search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place and need: how many searches have no trusted listing for that need within reach."""
+    return access.unmet_demand(_searches(RequestContext(spark, data_dir)))
+
+
+def outreach_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and return the stops of mobile clinics that reach the most unanswered searches, in order."""
     ctx = RequestContext(spark, data_dir)
-    needs = access.placed_needs(ctx.requests, ctx.parsed, ctx.matches)
-    return access.unmet_demand(needs, ctx.clean, materialize)
+    return published(access.outreach_plan(_searches(ctx), ctx.raw.place_gazetteer, materialize), spark, "outreach_plan")
 
 
 def district_capability_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
