@@ -1,14 +1,20 @@
 """Rule-based document filter whose cutoffs limit how many good documents are lost.
 
-Each rule measures one fault of a text.  Its cutoff is learned from labelled
-documents, for short and long texts apart: a cutoff is allowed only if an exact
-binomial test shows that it rejects at most ``most_lost`` of the good documents,
-and the tests of all rules together err with a probability of ``error`` at most.
-Cutoffs are tried from the highest down to the first that fails, which needs no
-further correction.  Among the allowed ones, the cutoff that rejects the most
-poor documents wins, each good one counting against ``GOOD_WEIGHT`` poor ones.
-
-With too few labels no cutoff passes the test, and only the fixed rules apply.
+Each rule measures one fault of a text and fails it from a cutoff on.  The
+cutoffs of all rules are learned together, for short and long texts apart:
+
+1. The poor labelled documents and a part of the good ones rate every possible
+   cutoff by how surely it hits poor documents only.  Taking the cutoffs in the
+   order of their rating gives a row of rule sets from mild to strict.
+2. The other good documents test these sets from the mildest on.  A set is
+   allowed if an exact binomial test shows that all of its rules together reject
+   at most ``most_lost`` of the good documents.  The first set that fails ends
+   the row, so the tests of a row need no correction for their number; the two
+   length groups share ``error``, the chance that any allowed set loses more.
+
+Of the allowed sets, the one that rejects the most poor documents wins, each
+good one counting against ``GOOD_WEIGHT`` poor ones.  With too few labels no set
+passes the test, and only the fixed rules apply.
 """
 
 from __future__ import annotations
@@ -21,6 +27,8 @@ LONG_TEXT_WORDS = 200
 #: Measures are kept as whole percents (or tenths, for word length) up to this number.
 TOP = 1000
 GOOD_WEIGHT = 20
+#: One in so many good documents helps to order the cutoffs; the others test them.
+GUIDES = 4
 MEASURES = ("symbols", "repeated_lines", "repeated_words", "capitals", "exclamations", "word_length")
 
 
@@ -79,27 +87,47 @@ def most_rejected(good: str, share: float, error: float) -> Column:
                   s -> s.most)""")
 
 
+def _base_failed() -> Column:
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
 def learn_cutoffs(counts: DataFrame, labels: DataFrame, most_lost: float = 0.03, error: float = 0.1) -> dict[tuple[bool, str], int]:
     """Cutoffs by (long text, measure) from ``counts`` with ``labels`` (doc_id, quality 0 or 1).
 
-    A text fails a rule if its measure reaches the cutoff.  Rules without an allowed, useful cutoff are missing.
+    A text fails a rule if its measure reaches the cutoff.  Of the good documents that pass the fixed rules, all
+    cutoffs of a length group together reject at most ``most_lost``.  Rules that aren't used are missing.
     """
-    labels = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    named = F.explode(F.array(*(F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in _measures().items())))
-    tests = 2 * len(MEASURES)
-    by_value = (counts.join(labels, "doc_id").select((F.col("n_words") >= LONG_TEXT_WORDS).alias("long"), "quality", named.alias("m"))
-                .groupBy("long", "m.measure", "m.value")
-                .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("poor")))
-    group = Window.partitionBy("long", "measure")
-    from_top = group.orderBy(F.desc("value"))
-    tried = by_value.select("long", "measure", "value", F.sum("good").over(from_top).alias("lost"),
-                            F.sum("poor").over(from_top).alias("caught"), F.sum("good").over(group).alias("all_good"))
-    limits = tried.select("long", "measure", "all_good").distinct().withColumn(
-        "allowed", most_rejected("all_good", most_lost, error / tests)).drop("all_good")
+    labels = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
+    named = F.array(*(F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in _measures().items()))
+    poor, guide = F.col("quality") == 0, F.pmod(F.xxhash64("doc_id"), F.lit(GUIDES)) == 0
+    role = F.when(poor, "poor").when(guide, "guide").otherwise("test")
+    labelled = stored(counts.where(~_base_failed()).join(labels, "doc_id").select(
+        "doc_id", (F.col("n_words") >= LONG_TEXT_WORDS).alias("long"), role.alias("role"), F.explode(named).alias("m"))
+        .select("doc_id", "long", "role", "m.*"), "labelled-measures")
+
+    # From here on, tables have at most one row per length group, measure and value.
+    rule = Window.partitionBy("long", "measure")
+    from_top = rule.orderBy(F.desc("value"))
+    caught, lost = F.sum("poor").over(from_top), F.sum("guides").over(from_top)
+    cutoffs = stored(
+        labelled.groupBy("long", "measure", "value").agg(F.count_if(F.col("role") == "poor").alias("poor"),
+                                                         F.count_if(F.col("role") == "guide").alias("guides"))
+        .withColumn("sure", caught / (caught + GOOD_WEIGHT * lost + 1))
+        .select("long", "measure", "value", F.max("sure").over(rule.orderBy("value")).alias("sure")), "rated-cutoffs")
+
+    # A rule set holds all cutoffs rated at least ``sure``, so it rejects the documents that reach one of these.
+    sets = (labelled.join(cutoffs, ["long", "measure", "value"]).groupBy("doc_id", "long", "role").agg(F.max("sure").alias("sure"))
+            .groupBy("long", "sure").agg(F.count_if(F.col("role") == "poor").alias("poor"), F.count_if(F.col("role") == "test").alias("tests")))
+    group = Window.partitionBy("long")
+    from_mild = group.orderBy(F.desc("sure"))
+    tried = sets.select("long", "sure", F.sum("tests").over(from_mild).alias("lost"), F.sum("poor").over(from_mild).alias("caught"),
+                        F.sum("tests").over(group).alias("all_tests"))
+    limits = tried.select("long", "all_tests").distinct().select("long", most_rejected("all_tests", most_lost, error / 2).alias("allowed"))
     gain = F.col("caught") - GOOD_WEIGHT * F.col("lost")
-    best = (tried.join(limits, ["long", "measure"]).where((F.col("lost") <= F.col("allowed")) & (gain > 0))
-            .groupBy("long", "measure").agg(F.max_by("value", F.struct(gain, "value")).alias("cutoff")))
-    return {(r["long"], r["measure"]): r["cutoff"] for r in best.collect()}
+    best = (tried.join(limits, "long").where((F.col("lost") <= F.col("allowed")) & (gain > 0))
+            .groupBy("long").agg(F.max_by("sure", F.struct(gain, "sure")).alias("least")))
+    chosen = cutoffs.join(best, "long").where("sure > 0 and sure >= least").groupBy("long", "measure").agg(F.min("value").alias("cutoff"))
+    return {(r["long"], r["measure"]): r["cutoff"] for r in chosen.collect()}
 
 
 def judge(documents: DataFrame, labels: DataFrame, most_lost: float = 0.03, error: float = 0.1) -> DataFrame:
@@ -113,5 +141,4 @@ def judge(documents: DataFrame, labels: DataFrame, most_lost: float = 0.03, erro
     fails = F.lit(False)
     for (long, name), cutoff in sorted(cutoffs.items()):
         fails |= ((F.col("n_words") >= LONG_TEXT_WORDS) == F.lit(long)) & (measures[name] >= cutoff)
-    base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return counts.withColumn("base_failed", base).withColumn("kept", ~F.col("base_failed") & ~fails)
+    return counts.withColumn("base_failed", _base_failed()).withColumn("kept", ~F.col("base_failed") & ~fails)

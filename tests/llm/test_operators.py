@@ -151,6 +151,27 @@ def test_allowed_rejections_follow_the_binomial(spark):
         assert got == int((below <= 0.01).sum()) - 1
 
 
+def test_all_rules_together_keep_good_documents(spark):
+    """Every fault is found in some good documents, in others each time; only symbols mark poor ones alone."""
+    rnd = random.Random(8)
+    plain = {"n_words": 100, "word_chars": 500, "n_symbols": 0, "n_lines": 10, "n_dup_lines": 0, "n_repeat_words": 0,
+             "n_capitals": 0, "n_exclamations": 0}
+    faults = {"n_symbols": 60, "n_dup_lines": 9, "n_repeat_words": 40, "n_capitals": 450, "n_exclamations": 70, "word_chars": 3000}
+    rows, labels = [], []
+    for i in range(3000):
+        good = i % 10 > 0
+        fault = rnd.choice(list(faults)) if not good or rnd.random() < 0.12 else None
+        if good and fault == "n_symbols":
+            fault = None
+        rows.append((i, *(plain | ({fault: faults[fault]} if fault else {})).values()))
+        labels.append((i, int(good)))
+    counts = spark.createDataFrame(rows, "doc_id long, " + ", ".join(f"{c} long" for c in plain))
+    cutoffs = quality_rules.learn_cutoffs(counts, spark.createDataFrame(labels + labels[:50] + [(7, None), (None, 1)], "doc_id long, quality int"))
+    assert cutoffs == {(False, "symbols"): 60}
+    # A handful of good documents proves nothing, so no rule may be used.
+    assert quality_rules.learn_cutoffs(counts.where("doc_id < 90"), spark.createDataFrame(labels, "doc_id long, quality int")) == {}
+
+
 def test_source_mix_meets_its_targets(spark, documents):
     frame = spark.createDataFrame(documents, DOCUMENT)
     got = source_mixing.mix(frame).collect()
@@ -248,6 +269,16 @@ def test_models_on_labelled_documents(spark, data_root):
     assert [r.lang_pred for r in language_mixture.identify(odd, learned).collect()] == ["und"] * 3
 
 
+def test_language_sample_survives_repeated_rows(spark):
+    """Made-up texts: one language is the same document over and over, the other has many of its own."""
+    many = spark.range(9000).selectExpr("id + 10 as doc_id", "'uno dos tres cuatro' as text", "'es' as lang")
+    same = spark.range(9000).selectExpr("id % 2 as doc_id", "'one two three four' as text", "'en' as lang")
+    learned = language_mixture.train(many.union(same), sample_rows=50)
+    assert learned.languages == ("en", "es")
+    got = language_mixture.identify(spark.createDataFrame([(1, "three two"), (2, "tres dos")], "doc_id long, text string"), learned)
+    assert [r.lang_pred for r in got.orderBy("doc_id").collect()] == ["en", "es"]
+
+
 def test_a_text_can_mix_all_learned_languages(spark):
     # Made-up languages with letters of their own.
     rnd = random.Random(3)
