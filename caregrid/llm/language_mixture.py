@@ -43,9 +43,13 @@ def train(documents: DataFrame, sample_rows: int = 1000) -> LanguageModel:
 
     At most ``sample_rows`` texts a language are read, whatever the number of documents.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = (documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-              .select("lang", "doc_id").withColumn("place", F.row_number().over(order))
+    known = (documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & F.col("doc_id").isNotNull())
+             .select("lang", "doc_id", F.xxhash64("doc_id").alias("hash")))
+    # Twice the sample's share of all hashes holds the smallest ones, so few rows of a common language are ranked.
+    bound = 2 * sample_rows / F.approx_count_distinct("doc_id") * 2.0 ** 64 - 2.0 ** 63
+    order = Window.partitionBy("lang").orderBy("hash", "doc_id")
+    picked = (known.join(F.broadcast(known.groupBy("lang").agg(bound.alias("bound"))), "lang").where(F.col("hash") <= F.col("bound"))
+              .withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= sample_rows)
               .select(F.col("doc_id").alias("picked_id"), F.col("lang").alias("picked_lang")).distinct())
     texts = documents.join(F.broadcast(picked), (F.col("doc_id") == F.col("picked_id"))
