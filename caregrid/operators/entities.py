@@ -19,24 +19,29 @@ def contact_keys(clean: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, materialize) -> DataFrame:
-    """Min-label propagation over the node-key bipartite graph until no label changes.
+    """The smallest listing id that each listing is linked with over any number of shared keys.
 
-    Each round is two keyed aggregations (min label per key, then per node), so
-    a key shared by a third of all nodes is reduced map-side rather than
-    gathered into one task.  Lineage is cut every round with a reliable
-    checkpoint, so a lost executor never replays earlier rounds.
+    In each round a listing takes the smallest label among those that share a
+    key with it, tells it to the listing that its old label names, and then
+    takes over the label of the one that its new label names.  So the way to
+    the smallest id halves each round, and a long chain of links needs few.
+
+    Labels are reduced by keyed aggregations, so a key shared by a third of all
+    nodes is reduced map-side rather than gathered into one task.  ``materialize``
+    cuts the lineage, so a lost executor never replays earlier rounds.
     """
+    edges = materialize(edges)
     labels = materialize(nodes.select("unique_id", F.col("unique_id").alias("label")))
     while True:
-        key_min = (edges.join(labels, on="unique_id").groupBy("key").agg(F.min("label").alias("kl")))
-        via_keys = edges.join(key_min, on="key").groupBy("unique_id").agg(F.min("kl").alias("nl"))
-        new = (labels.join(via_keys, on="unique_id", how="left")
-               .select("unique_id", F.least(F.col("label"), F.coalesce("nl", F.col("label"))).alias("label"),
-                       (F.coalesce(F.col("nl"), F.col("label")) < F.col("label")).alias("_changed")))
-        new = materialize(new)
-        if new.filter("_changed").limit(1).count() == 0:
-            return new.drop("_changed")
-        labels = new.drop("_changed")
+        by_key = edges.join(labels, "unique_id").groupBy("key").agg(F.min("label").alias("near"))
+        near = edges.join(by_key, "key").groupBy("unique_id").agg(F.min("near").alias("near"))
+        found = materialize(labels.join(near, "unique_id", "left").select("unique_id", "label", F.least("label", "near").alias("near")))
+        if found.where("near < label").isEmpty():
+            return labels
+        told = found.groupBy(F.col("label").alias("unique_id")).agg(F.min("near").alias("told"))
+        pointers = materialize(found.join(told, "unique_id", "left").select("unique_id", F.least("near", "told").alias("label")))
+        heads = pointers.select(F.col("unique_id").alias("head"), F.col("label").alias("next"))
+        labels = materialize(pointers.join(heads, F.col("label") == F.col("head")).select("unique_id", F.col("next").alias("label")))
 
 
 def entity_clusters(clean: DataFrame, materialize) -> DataFrame:

@@ -49,6 +49,22 @@ def test_entity_clusters_match_union_find(spark):
     assert got == truth
 
 
+def test_long_chain_of_shared_contacts_needs_few_rounds(spark):
+    ids = [f"id{i:03d}" for i in range(300)]
+    random.Random(3).shuffle(ids)
+    # Neighbours in the chain share an e-mail address or a website in turn.
+    rows = [(uid, f"e{k // 2}@x.in", f"http://w{(k + 1) // 2}.in") for k, uid in enumerate(ids)]
+    written = []
+
+    def counted(df):
+        written.append(1)
+        return materialize(df)
+
+    got = entity_clusters(spark.createDataFrame(rows, "unique_id string, email string, officialWebsite string"), counted).collect()
+    assert {(r.cluster_key, r.cluster_size) for r in got} == {("id000", 300)} and len(got) == 300
+    assert len(written) < 2 + 3 * 12
+
+
 def test_monthly_demand_within_tolerance(spark):
     rnd = random.Random(4)
     rows = []
