@@ -195,7 +195,28 @@ def _nearest_trust_topk(req: DataFrame, lst: DataFrame) -> DataFrame:
                     F.col("rank").cast("int"), "trust_rank"))
 
 
+def ranked_once(req: DataFrame, rank) -> DataFrame:
+    """The results of ``rank`` (a function of requests) for all of ``req``, ranking requests that ask the same only once.
+
+    Requests ask the same if they share text, origin and radius; without an origin the radius plays no part.  The
+    one that is ranked has the largest k of its group, and every other one takes the first k of its results.
+    """
+    radius = F.when(F.col("o_lat").isNotNull(), F.col("radius_km"))
+    req = req.withColumn("ask", F.md5(F.to_json(F.struct("ql", "o_lat", "o_lng", radius.alias("radius_km")))))
+    first = F.min(F.struct("request_id", "q", "ql", "o_lat", "o_lng", "r", "radius_km")).alias("first")
+    asked = req.groupBy("ask").agg(first, F.max("k").alias("k"))
+    results = rank(asked.select("first.*", "k"))
+    others = req.select("request_id", "k", "ask").join(asked.select("ask", F.col("first.request_id").alias("asked_id")), "ask").drop("ask")
+    return (results.withColumnRenamed("request_id", "asked_id").join(others, "asked_id").where("rank <= k")
+            .select(*results.columns))
+
+
 def topk_substring(req: DataFrame, lst: DataFrame, persist=None) -> DataFrame:
+    """The ranking of :func:`_rank_substring`, made once for all requests that ask the same."""
+    return ranked_once(req, lambda asked: _rank_substring(asked, lst, persist))
+
+
+def _rank_substring(req: DataFrame, lst: DataFrame, persist=None) -> DataFrame:
     """Per request the k best listings by rank_score desc, distance asc (nulls
     last), trust_rank desc, unique_id asc; rank numbers them 1..k.
 

@@ -88,7 +88,8 @@ def test_topk_equals_brute_force(spark):
         ("", None, None, None, 7), ("", 20.0, 80.0, 300.0, 5), ("", 20.0, 80.0, None, 4), ("ICU", None, None, 100.0, 200),
         ("dialysis", 15.0, 75.0, 800.0, 10), ("e", None, None, None, 3), ("cardiology clinic", 20.0, 80.0, 0.0, 50),
         ("not present", None, None, None, 5), ("", 25.0, 85.0, None, 60), ("", 10.0, 70.0, None, 200),
-        ("", 29.0, 89.0, 0.0, 1)]))
+        ("", 29.0, 89.0, 0.0, 1), ("icu ", None, None, None, 20), ("e", None, None, 50.0, 40), ("DIALYSIS", 15.0, 75.0, 800.0, 2),
+        ("dialysis", 15.0, 75.0, 300.0, 10), ("", 20.0, 80.0, 300.0, 30), ("", None, None, 10.0, 90)]))
     lst = listing_text(gold)
     got = topk_substring(req, lst).select("request_id", "rank", F.round("rank_score", 9).alias("s")).collect()
     from caregrid.functions.geo import distance_decay
@@ -132,7 +133,8 @@ def test_trigram_topk_equals_brute_force(spark):
     gold = _trigram_gold(spark)
     req = prepare_requests(_requests(spark, [
         ("Dialysis", None, None, None, 10), ("  sri care  ", 20.0, 80.0, 900.0, 5), ("kidny", None, None, 0.0, 200),
-        ("", None, None, None, 5), ("eye clinic", 15.0, 75.0, None, 3)]))
+        ("", None, None, None, 5), ("eye clinic", 15.0, 75.0, None, 3),
+        ("dialysis", None, None, 40.0, 60), ("Sri care", 20.0, 80.0, 900.0, 50), ("sri care", 20.0, 80.0, 200.0, 50)]))
     for with_sim in (True, False):
         got = topk_trigram(req, gold, with_similarity=with_sim).select(
             "request_id", "rank", F.round("match_score", 9).alias("s")).collect()
