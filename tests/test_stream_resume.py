@@ -9,8 +9,8 @@ import pytest
 
 from caregrid.operators.state import SHORTLIST_COLUMNS, fold_shortlists
 from caregrid.plans import streams
-from caregrid.sources.schemas import PLACE_GAZETTEER, SEARCH_REQUESTS
-from caregrid.sources.tables import RawTables
+from caregrid.sources.schemas import PLACE_GAZETTEER, RAW, SEARCH_REQUESTS
+from caregrid.sources.tables import RawTables, read_raw
 from caregrid.streaming import jobs
 
 
@@ -51,6 +51,15 @@ def test_jobs_run_again_return_the_same_rows(spark, small_dir):
         assert first and sorted(map(repr, job(spark, small_dir).collect())) == first, job
 
 
+def test_tables_of_several_files_stream_like_single_files(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in RAW:
+        read_raw(spark, small_dir, name).repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    for job in (streams.silver_incremental_stream, streams.search_topk_stream, streams.hourly_demand_stream):
+        rows = sorted(map(repr, job(spark, small_dir).collect()))
+        assert rows and sorted(map(repr, job(spark, folder).collect())) == rows, job
+
+
 def test_demand_windows_close_after_seven_days(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     gazetteer = spark.createDataFrame([(1, "Pune", "maharashtra", 18.5, 73.8, "town")], PLACE_GAZETTEER)
