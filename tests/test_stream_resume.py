@@ -55,8 +55,8 @@ def test_tables_of_several_files_stream_like_single_files(spark, small_dir):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in RAW:
         read_raw(spark, small_dir, name).repartition(2).write.parquet(f"{folder}/{name}.parquet")
-    for job in (streams.silver_incremental_stream, streams.shortlist_fold_stream, streams.search_topk_stream,
-                streams.hourly_demand_stream):
+    for job in (streams.silver_incremental_stream, streams.submission_intake_stream, streams.shortlist_fold_stream,
+                streams.search_topk_stream, streams.hourly_demand_stream):
         rows = sorted(map(repr, job(spark, small_dir).collect()))
         assert rows and sorted(map(repr, job(spark, folder).collect())) == rows, job
 
