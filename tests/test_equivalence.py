@@ -11,6 +11,7 @@ from caregrid.operators.search import candidate_pairs, listing_text, prepare_req
 from caregrid.operators.similarity import similarity_join
 from caregrid.operators.spatial import radius_join
 from caregrid.operators.textindex import postings, substring_candidates
+from caregrid.plans.lakehouse import materialize
 from caregrid.sources.schemas import SEARCH_REQUESTS
 
 
@@ -41,6 +42,12 @@ def test_substring_index_finds_every_match(spark):
     assert truth <= got
 
 
+def test_stored_intermediates_are_planned_by_their_true_size(spark):
+    rows = spark.range(4).select("id", F.explode(F.sequence(F.lit(1), F.lit(500_000))).alias("n")).withColumn("x", F.rand(1))
+    plan = materialize(rows).join(spark.range(10**9), "id")._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_trigram_set_and_similarity(spark):
     df = spark.createDataFrame([("cat", "cat", "", "dog"), ("City Hospital", "hospital city", "x", "")],
                                "a string, b string, c string, d string")
