@@ -122,7 +122,7 @@ def run_search_stream(spark: SparkSession, folder: str, gold: DataFrame, pattern
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         req = search.prepare_requests(materialize(batch))
-        write_batch(search.topk_substring(req, listings, persist=lambda _: index).select(*search.TOPK_COLUMNS), sink, batch_id)
+        write_batch(search.topk_substring(req, listings, persist=lambda _: index, store=materialize).select(*search.TOPK_COLUMNS), sink, batch_id)
 
     run_available(src, handle, checkpoint)
     return sink

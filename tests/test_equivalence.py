@@ -42,6 +42,18 @@ def test_substring_index_finds_every_match(spark):
     assert truth <= got
 
 
+def test_long_patterns_meet_only_documents_that_hold_a_long_part(spark):
+    rnd = random.Random(4)
+    docs = [(f"d{i}", " ".join(rnd.choice(["icu", "near", "pune", "care", "in", "फल"]) for _ in range(12))) for i in range(150)]
+    docs += [("apart", "dialysis near delhi, eye clinic near pune")]
+    pats = ["dialysis near pune", "eye clinic near p", *sorted({t[i:i + n] for _, t in docs[:30] for i, n in [(3, 8), (9, 15), (2, 30)]})]
+    d = spark.createDataFrame(docs, "doc_id string, _doc string")
+    p = spark.createDataFrame([(x,) for x in pats], "pat string")
+    got = {(r.pat, r.doc_id) for r in substring_candidates(p, "pat", postings(d, "doc_id", "_doc"), "doc_id", d).collect()}
+    assert {(x, i) for x in pats for i, t in docs if x in t} <= got
+    assert ("eye clinic near p", "apart") in got and ("dialysis near pune", "apart") not in got
+
+
 def test_stored_intermediates_are_planned_by_their_true_size(spark):
     rows = spark.range(4).select("id", F.explode(F.sequence(F.lit(1), F.lit(500_000))).alias("n")).withColumn("x", F.rand(1))
     plan = materialize(rows).join(spark.range(10**9), "id")._jdf.queryExecution().toString()
