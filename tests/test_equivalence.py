@@ -1,6 +1,7 @@
 """Index-based joins equal their brute-force definitions on generated inputs."""
 
 import random
+import re
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -179,6 +180,22 @@ def test_trigram_topk_equals_brute_force(spark):
         assert sorted(map(tuple, got)) == sorted(map(tuple, truth)), with_sim
 
 
+def test_short_patterns_leave_the_postings_in_place(spark, tmp_root):
+    texts = ["icu and ward", "eye care", "dental icu", "skin"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").write.parquet(f"{tmp_root}/indexed")
+    docs = spark.read.parquet(f"{tmp_root}/indexed")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent
+    try:
+        pats = spark.createDataFrame([("icu",), ("care",), ("xyz",)], "pat string")
+        found = substring_candidates(pats, "pat", postings(docs, "doc_id", "text"), "doc_id")
+        plan = found._sc._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+        assert {tuple(r) for r in found.collect()} == {("icu", 0), ("icu", 2), ("care", 1)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert not re.search(r"Exchange\nInput \[2\]: \[doc_id#\d+, gram#\d+\]", plan)
+
+
 def test_min_confidence_counts_equal_brute_force(spark, small_dir):
     from caregrid.functions.geo import distance_decay
     from caregrid.operators.evidence import listing_profile, map_mean, min_confidence_counts, signal_entries
