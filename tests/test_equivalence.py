@@ -1,13 +1,16 @@
 """Index-based joins equal their brute-force definitions on generated inputs."""
 
+import json
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from caregrid.functions.geo import great_circle_km
 from caregrid.functions.trigram import set_similarity, similarity, trigram_set
+from caregrid.operators import fuzzy
 from caregrid.operators.search import candidate_pairs, listing_text, prepare_requests, topk_substring
 from caregrid.operators.similarity import similarity_join
 from caregrid.operators.spatial import radius_join
@@ -196,6 +199,23 @@ def test_short_patterns_leave_the_postings_in_place(spark, tmp_root):
     assert not re.search(r"Exchange\nInput \[2\]: \[doc_id#\d+, gram#\d+\]", plan)
 
 
+def test_specialty_counts_meet_each_set_of_values_once(spark):
+    rnd = random.Random(11)
+    names = ["cardiology", "cardiac surgery", "dental care", "dentistry", "eye care", "skin"]
+    held = {f"f{i:03d}": rnd.sample(names, rnd.randint(1, 3)) for i in range(300)}
+    wanted = {i: rnd.sample([*names, "cardiologist", "unknown"], rnd.randint(1, 3)) for i in range(30)}
+    gold = spark.createDataFrame([(k, json.dumps(v), None, None, None) for k, v in held.items()],
+                                 "unique_id string, specialties string, capability string, procedure string, equipment string")
+    req = spark.createDataFrame(list(wanted.items()), "request_id long, specialties array<string>")
+    sets = fuzzy.value_sets(fuzzy.listing_specialties(gold)).collect()
+    assert {tuple(r.held): r.n for r in sets if r.unique_id in held} == Counter(tuple(sorted(v)) for v in held.values())
+    pairs = spark.createDataFrame([(a, b) for a in {w for v in wanted.values() for w in v} for b in names], "a string, b string")
+    alike = {(r.a, r.b) for r in pairs.where(similarity("a", "b") > fuzzy.SIM_FLOOR).collect()}
+    for count, fits in ((fuzzy.specialty_overlap_counts, lambda a, b: a == b), (fuzzy.fuzzy_specialty_counts, lambda a, b: (a, b) in alike)):
+        want = {i: sum(any(fits(a, b) for a in w for b in v) for v in held.values()) for i, w in wanted.items()}
+        assert {r.request_id: r.n_listings for r in count(req, gold).collect()} == want
+
+
 def test_min_confidence_counts_equal_brute_force(spark, small_dir):
     from caregrid.functions.geo import distance_decay
     from caregrid.operators.evidence import listing_profile, map_mean, min_confidence_counts, signal_entries
