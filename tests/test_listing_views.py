@@ -13,6 +13,7 @@ from caregrid.operators.canonical import LINE_LABELS, facility_attribute_flags,
 from caregrid.operators.gold import capability_index
 from caregrid.operators.intake import payload_fields
 from caregrid.operators.scorer import parse_scores
+from caregrid.operators.vocabulary import word_specialties
 from caregrid.plans import evidence, extras, requests, scorer, state
 from caregrid.plans.lakehouse import Lakehouse
 from caregrid.plans.requests import RequestContext
@@ -65,6 +66,15 @@ def test_words_point_to_specialties(spark, small_dir, listings):
         assert set(found) == ({need.lower(), *best} if need.strip() else set())
 
 
+def test_words_are_kept_in_one_row_a_listing(spark):
+    columns = ["unique_id", "name", "description", "specialties", "capability", "procedure", "equipment"]
+    rows = [(f"f{i % 60}", "Eye clinic" if i % 2 else "City ward", "open daily", '["Eye care", " "]' if i % 2 else None, None, None, None) for i in range(120)]
+    kept = []
+    links = word_specialties(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)), lambda df: kept.append(df.cache()) or kept[-1])
+    assert {(r.word, r.specialty, r.listings, r.expected) for r in links.collect()} == {(w, "eye care", 30, 15.0) for w in ("eye", "clinic", "care")}
+    assert [df.count() for df in kept] == [60]
+
+
 def test_known_scores(spark, small_dir):
     history = Lakehouse(spark, small_dir).raw.scorer_history
     received = {r.reply_id: r.received_at for r in history.collect()}
