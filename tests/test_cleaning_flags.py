@@ -88,3 +88,9 @@ def test_attribute_flags_are_plain_substrings(spark):
     df = spark.createDataFrame([("difficult anesthesia 24/7",)], "b string")
     r = df.select(*attribute_flags(F.col("b"))).collect()[0]
     assert r.accepts_esi and r.has_icu and r.is_24x7 and not r.nabh_accredited
+
+
+def test_attribute_flags_compare_bytes(spark, capsys):
+    df = spark.createDataFrame([("difficult anesthesia 24/7",)], "b string")
+    df.select(*attribute_flags(F.col("b"))).explain()
+    assert "instr(" not in capsys.readouterr().out
