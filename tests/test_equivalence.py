@@ -244,3 +244,21 @@ def test_min_confidence_counts_equal_brute_force(spark, small_dir):
         F.count_if(F.col("conf").isNull() | (F.col("conf") >= F.col("min_confidence"))).alias("p")).collect()}
     for rid in range(len(reqs)):
         assert got[rid] == truth.get(rid, (0, 0)), rid
+
+
+def test_listings_with_equal_names_are_compared_once(spark, monkeypatch):
+    names = ["Sri Care Clinic"] * 12 + ["clinic, sri care"] * 3 + ["Sri Care Clinics"] * 5 + ["New Hospital", " ", "--", "--", None]
+    rows = [(f"f{i:02d}", pin, name) for i, (name, pin) in enumerate((n, p) for n in names for p in ("560001", "560002", None))]
+    gold = spark.createDataFrame(rows, "unique_id string, pincode string, name string")
+    compared = []
+
+    def join(left, right, *args, **kwargs):
+        compared.append(left.count())
+        return similarity_join(left, right, *args, **kwargs)
+
+    monkeypatch.setattr(fuzzy, "similarity_join", join)
+    got = [tuple(r) for r in fuzzy.near_duplicate_listings(gold).collect()]
+    a, b = gold.toDF("id_a", "pincode", "a"), gold.toDF("id_b", "pincode", "b")
+    want = a.join(b, "pincode").where("id_a < id_b").select("id_a", "id_b", "pincode", similarity("a", "b").alias("s")).where("s >= 0.8")
+    assert sorted(got) == sorted(tuple(r) for r in want.collect()) and got
+    assert compared == [6]
