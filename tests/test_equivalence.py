@@ -262,3 +262,17 @@ def test_listings_with_equal_names_are_compared_once(spark, monkeypatch):
     want = a.join(b, "pincode").where("id_a < id_b").select("id_a", "id_b", "pincode", similarity("a", "b").alias("s")).where("s >= 0.8")
     assert sorted(got) == sorted(tuple(r) for r in want.collect()) and got
     assert compared == [6]
+
+
+def test_specialty_counts_of_few_values_come_from_combinations(spark):
+    values = [f"v{i:02d}" for i in range(20)]
+    rnd = random.Random(5)
+    held = {f"f{i}": rnd.sample(values, rnd.choice([1, 3, 6, fuzzy.MOST_HELD, fuzzy.MOST_HELD + 1, 20])) for i in range(60)}
+    wanted = {i: rnd.sample([*values, "unknown"], rnd.randint(1, fuzzy.FEW_VALUES + 2)) for i in range(40)}
+    gold = spark.createDataFrame([(k, json.dumps(v), None, None, None) for k, v in held.items()],
+                                 "unique_id string, specialties string, capability string, procedure string, equipment string")
+    req = spark.createDataFrame(list(wanted.items()), "request_id long, specialties array<string>")
+    got = {r.request_id: r.n_listings for r in fuzzy.specialty_overlap_counts(req, gold).collect()}
+    assert got == {i: sum(bool(set(w) & set(v)) for v in held.values()) for i, w in wanted.items()}
+    parts = spark.createDataFrame([(["a", "b", "c", "d"],)], "v array<string>").select(fuzzy.combinations("v").alias("p")).first().p
+    assert sorted(map(len, parts)) == [1] * 4 + [2] * 6 + [3] * 4 and ["a", "c", "d"] in parts
