@@ -91,10 +91,11 @@ def likely_listings(current: DataFrame, listings: DataFrame, store) -> DataFrame
         F.col("id").alias("request_id"), "name", F.when(whole, F.col("lat")).otherwise(F.col("captured_lat")).alias("o_lat"),
         F.when(whole, F.col("lng")).otherwise(F.col("captured_lng")).alias("o_lng"), F.lit(MATCH_KM).alias("radius_km")))
     usable = asked.where("trim(name) <> '' and o_lat is not null and o_lng is not null")
-    rows = listings.select("unique_id", F.col("name").alias("listed"), "latitude", "longitude").distinct().withColumn(
-        "row", F.struct("unique_id", "listed"))
-    near = radius_join(usable, rows, "row").join(usable.select("request_id", "name"), "request_id")
-    alike = near.withColumn("similarity", similarity("name", "row.listed")).where(F.col("similarity") > MATCH_SIMILARITY)
-    best = alike.groupBy("request_id").agg(F.min(F.struct(-F.col("similarity"), "distance_km", "row.unique_id")).alias("best"))
+    rows = listings.select("unique_id", F.col("name").alias("listed"), "latitude", "longitude").distinct()
+    # Of the listings around a submission that share a name, only the nearest can be the best, so each name is compared once.
+    near = (radius_join(usable, rows, carry=["listed"]).groupBy("request_id", "listed")
+            .agg(F.min(F.struct("distance_km", "unique_id")).alias("at")).join(usable.select("request_id", "name"), "request_id"))
+    alike = near.withColumn("similarity", similarity("name", "listed")).where(F.col("similarity") > MATCH_SIMILARITY)
+    best = alike.groupBy("request_id").agg(F.min(F.struct(-F.col("similarity"), "at.distance_km", "at.unique_id")).alias("best"))
     return asked.join(best, "request_id", "left").select(
         F.col("request_id").alias("id"), "best.unique_id", (-F.col("best.col1")).alias("similarity"), "best.distance_km")

@@ -1,5 +1,6 @@
 """Learned words, known scores, merged records, matched submissions and result lines against plain Python."""
 
+import json
 import math
 from collections import Counter, defaultdict
 
@@ -15,7 +16,7 @@ from caregrid.operators.intake import payload_fields
 from caregrid.operators.scorer import parse_scores
 from caregrid.operators.vocabulary import word_specialties
 from caregrid.plans import evidence, extras, requests, scorer, state
-from caregrid.plans.lakehouse import Lakehouse
+from caregrid.plans.lakehouse import Lakehouse, materialize
 from caregrid.plans.requests import RequestContext
 from tests.test_access import km
 
@@ -148,3 +149,20 @@ def test_result_lines(spark, small_dir):
     schema = ctx.sorted.select("request_id", "unique_id", "trust_position", "distance_km", "trust_signal", "summary").schema
     got = result_lines(spark.createDataFrame(results, schema), ctx.gold)
     assert {(r.request_id, r.unique_id): r.line for r in got.collect()} == expected and expected
+
+
+def test_nearby_listings_with_one_name_are_compared_once(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    def alike(name, listed):
+        compared.add(1)
+        return 0.5 if listed == "Sri Clinic" else 0.3
+
+    monkeypatch.setattr(PR, "similarity", F.udf(alike, "double"))
+    listings = spark.createDataFrame([(f"f{i:02d}", name, 12.0 + abs(i - 20) // 2 / 1000, 77.0) for i in range(40) for name in ("Sri Clinic", "Care Clinic")],
+                                     "unique_id string, name string, latitude double, longitude double")
+    current = spark.createDataFrame([("s1", "pending", json.dumps({"name": "Shri Clinic"}), 12.0, 77.0)],
+                                    "id string, status string, payload string, captured_lat double, captured_lng double")
+    found = PR.likely_listings(current, listings, materialize).collect()
+    assert [(r.id, r.unique_id, r.similarity) for r in found] == [("s1", "f19", 0.5)]
+    assert compared.value < 10
