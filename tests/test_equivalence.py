@@ -64,6 +64,18 @@ def test_stored_intermediates_are_planned_by_their_true_size(spark):
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
 
 
+def test_rows_per_trigram_are_not_broadcast(spark, tmp_root):
+    rows = [(1, "eye clinic", ["eye", "cli"]), (2, "eye care", ["eye", "car"])]
+    spark.createDataFrame(rows, "id int, text string, _g array<string>").write.parquet(f"{tmp_root}/grams")
+    texts = spark.read.parquet(f"{tmp_root}/grams")
+    alike = similarity_join(texts, texts.withColumnRenamed("id", "other"), "id", "other", 0.25)
+    held = substring_candidates(texts.select("text"), "text", postings(texts, "id", "text"), "id")
+    for found in (alike, held):
+        for sent in found._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[1:]:
+            assert "Generate explode" not in re.split("Exchange|Aggregate|Join", sent)[0]
+    assert {(r.id, r.other) for r in alike.collect()} == {(1, 1), (1, 2), (2, 1), (2, 2)}
+
+
 def test_trigram_set_and_similarity(spark):
     df = spark.createDataFrame([("cat", "cat", "", "dog"), ("City Hospital", "hospital city", "x", "")],
                                "a string, b string, c string, d string")
